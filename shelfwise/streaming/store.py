@@ -1,0 +1,70 @@
+"""A score table kept as committed snapshots in a shared folder.
+
+Each merge writes a complete new snapshot into a fresh folder and then
+publishes it by creating an empty commit marker named after the version and
+the folder.  Creating the marker is a single atomic file-system call, so
+readers see either the previous snapshot or the new one, never a partial
+write; a merge that stops before its marker leaves only an unused folder.
+Next to the data, each snapshot can carry the list of source files it
+includes, so a merge can tell which files are already counted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_COMMITS = "_commits"
+
+
+class SnapshotStore:
+    """Versioned snapshots below ``root``: ``v<version>-<id>/{data,files}``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _commit_entries(self) -> list[tuple[int, str]]:
+        commits = self._Path(f"{self.root}/{_COMMITS}")
+        if not self._fs.exists(commits):
+            return []
+        entries = []
+        for status in self._fs.listStatus(commits):
+            name = status.getPath().getName()
+            version, _, folder = name.partition("-")
+            if version.isdigit() and folder:
+                entries.append((int(version), folder))
+        return sorted(entries)
+
+    def latest(self) -> tuple[int, str] | None:
+        """``(version, folder)`` of the newest committed snapshot, if any."""
+        entries = self._commit_entries()
+        return entries[-1] if entries else None
+
+    def has_version(self, version: int) -> bool:
+        return any(v == version for v, _ in self._commit_entries())
+
+    def read(self, part: str = "data") -> DataFrame | None:
+        """The newest committed snapshot (``data`` or ``files``), or None."""
+        latest = self.latest()
+        if latest is None:
+            return None
+        path = f"{self.root}/{latest[1]}/{part}"
+        if not self._fs.exists(self._Path(path)):
+            return None
+        return self.spark.read.parquet(path)
+
+    def commit(self, version: int, data: DataFrame, files: DataFrame | None = None) -> str:
+        """Writes a snapshot into a new folder and publishes it as ``version``."""
+        folder = f"v{version:010d}.{uuid.uuid4().hex[:12]}"
+        data.write.mode("errorifexists").parquet(f"{self.root}/{folder}/data")
+        if files is not None:
+            files.write.mode("errorifexists").parquet(f"{self.root}/{folder}/files")
+        marker = self._Path(f"{self.root}/{_COMMITS}/{version:010d}-{folder}")
+        if not self._fs.createNewFile(marker):
+            raise RuntimeError(f"snapshot version {version} was committed concurrently")
+        return folder
