@@ -43,8 +43,8 @@ def field_count(line: Column | str) -> Column:
 def parse_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``n_fields`` and the five positional fields as strings.
 
-    Fields of malformed lines (fewer than five) are null; callers filter on
-    ``n_fields >= 5``.  Columns named in ``keep`` are carried through.
+    Fields past the end of a short line are null; callers keep well-formed
+    lines with ``n_fields >= 5`` (see :func:`well_formed`).  Columns named in ``keep`` are carried through.
     """
     parts = split_fields(line_col)
     cols = [F.col(c) for c in keep] + [F.col(line_col)]
