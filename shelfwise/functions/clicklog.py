@@ -44,15 +44,21 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (
     """Adds ``n_fields`` and the five positional fields as strings.
 
     Fields past the end of a short line are null; callers keep well-formed
-    lines with ``n_fields >= 5`` (see :func:`well_formed`).  Columns named in ``keep`` are carried through.
+    lines with ``n_fields >= 5`` (see :func:`well_formed`).  Columns named in
+    ``keep`` are carried through.
+
+    Each line is split once.  The fields come out of a one-row generator, so
+    later filters on them stay above it instead of being rewritten into
+    repeated splits of the raw line.
     """
-    parts = split_fields(line_col)
     cols = [F.col(c) for c in keep] + [F.col(line_col)]
-    return df.select(
-        *cols,
+    split = df.select(*cols, split_fields(line_col).alias("_parts"))
+    parts = F.col("_parts")
+    record = F.struct(
         F.size(parts).alias("n_fields"),
         *[F.get(parts, i).alias(name) for i, name in enumerate(LOG_FIELDS)],
     )
+    return split.select(*cols, F.inline(F.array(record)))
 
 
 def well_formed(df: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ def als_fit(
     """Fits explicit-feedback ALS to ``(uid, gid, score)`` ratings.
 
     ``checkpoint_dir`` (if given) becomes the context's checkpoint folder;
-    otherwise the session's folder is used.
+    otherwise the session's folder is used.  User and item factors are split
+    into ``num_blocks`` blocks each, by default one per core of the cluster, so
+    every solve step keeps all cores busy however large the matrix.
     """
     spark = ratings.sparkSession
     if checkpoint_dir:
@@ -57,8 +59,8 @@ def als_fit(
         ratingCol="score",
         coldStartStrategy="drop",
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    blocks = num_blocks or spark.sparkContext.defaultParallelism
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(ratings.select("uid", "gid", F.col("score").cast("float").alias("score")))
 
 
