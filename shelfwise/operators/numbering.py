@@ -1,9 +1,12 @@
 """Global 1-based row numbers without sending every row through one task.
 
 ``row_number() over (order by k)`` with no partition puts the whole input in
-one task.  Instead the rows are range-partitioned on the sort key, sorted
-inside each partition, tagged with (partition, position) and checkpointed, so
-that the sampled range bounds cannot change between passes.  A small job then
+one task.  The input is checkpointed and counted first: up to ``local_limit``
+rows (a dictionary of a few thousand goods, say) that single sorted task is
+cheap and is used.  Above it, the rows are range-partitioned on the sort key,
+sorted inside each partition, tagged with (partition, position) and
+checkpointed again, so that the sampled range bounds cannot change between
+passes.  A small job then
 counts rows per partition; each row's number is its partition's offset plus
 its position.  Only one integer per partition reaches the driver.
 """
@@ -12,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+LOCAL_LIMIT = 200_000
 
 
 def global_row_number(
@@ -25,6 +29,7 @@ def global_row_number(
     order_by: Sequence[Column | str],
     name: str = "rn",
     num_partitions: int | None = None,
+    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """``df`` plus ``name``: the 1-based position in ``order_by`` order, no gaps.
 
@@ -33,10 +38,13 @@ def global_row_number(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    base = df.checkpoint(eager=True)
+    if base.count() <= local_limit:
+        return base.select("*", F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(name))
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = list(df.columns)
     tagged = (
-        df.repartitionByRange(n, *order_by)
+        base.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -5,6 +5,8 @@ import io
 
 import pytest
 
+from shelfwise.operators import features as fe
+from shelfwise.operators.numbering import global_row_number
 from shelfwise.plans import snapshot
 from shelfwise.plans.schedule import recall_run
 from shelfwise.sources import warehouse as wh
@@ -53,13 +55,20 @@ def test_no_python_evaluation_in_plans(spark, small_dir, name):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-@pytest.mark.parametrize("name", ["sales_rank", "dense_user_ids", "company_index", "raw_customer_features"])
-def test_whole_table_numbering_uses_no_window(spark, small_dir, name):
-    # Global numbering and minima must not become one unpartitioned window task.
-    text = plan_text(getattr(snapshot, name)(spark, small_dir))
+def test_large_numbering_uses_no_window(spark, small_dir):
+    # Above the local limit, numbering must not become one unpartitioned window task.
+    keys = ParquetShop(spark, small_dir).customs().select("cust_id").distinct()
+    text = plan_text(global_row_number(keys, ["cust_id"], name="uid", local_limit=10))
     assert "Window" not in text
 
 
+def test_earliest_dates_and_scaling_use_no_window(spark, small_dir):
+    for name in ("earliest_dates", "days_since_earliest"):
+        assert "Window" not in plan_text(getattr(snapshot, name)(spark, small_dir))
+    raw = snapshot.raw_customer_features(spark, small_dir).checkpoint(eager=True)
+    assert "Window" not in plan_text(fe.customer_features(raw))
+
+
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
     text = plan_text(snapshot.customer_spend(spark, small_dir))
     assert "PushedFilters: [IsNotNull(is_sale), EqualTo(is_sale,1)" in text
