@@ -63,3 +63,30 @@ def global_row_number(
     if running < 2**31:
         number = number.cast("int")
     return tagged.select(*cols, number.alias(name))
+
+
+def group_row_number(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_by: Sequence[Column | str],
+    name: str = "rn",
+    local_limit: int = LOCAL_LIMIT,
+) -> DataFrame:
+    """1-based position within each group, without sorting a whole group in one task.
+
+    Rows are numbered globally in (group, order) order; each group's numbers
+    then start again at 1 by subtracting the group's first number.  A group
+    holding a large share of all rows is spread over many range partitions.
+    """
+    keyed = [F.col(c).asc() for c in group_cols] + list(order_by)
+    numbered = global_row_number(df, keyed, name="_g", local_limit=local_limit)
+    keys = [f"_k{i}" for i in range(len(group_cols))]
+    starts = numbered.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(
+        F.min("_g").alias("_start")
+    )
+    cond = None
+    for c, k in zip(group_cols, keys):
+        eq = F.col(c).eqNullSafe(F.col(k))
+        cond = eq if cond is None else cond & eq
+    joined = numbered.join(starts, cond)
+    return joined.select(*df.columns, (F.col("_g") - F.col("_start") + 1).cast("int").alias(name))

@@ -17,6 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.numbering import group_row_number
+
 SEGMENT_COUNT = 40
 SEGMENT_LIST_SIZE = 30
 KMEANS_MAX_ITER = 20
@@ -128,13 +130,24 @@ def _segment_rank():
 
 
 def segment_item_rank(counts: DataFrame) -> DataFrame:
-    """Each good's 1-based position in its segment by lines (ties: smaller id)."""
-    return counts.select("groups", "good_id", "group_buy_count", _segment_rank().alias("rank"))
+    """Each good's 1-based position in its segment by lines (ties: smaller id).
+
+    A full ranking sorts every good of a segment; the numbering is spread over
+    range partitions so that one large segment is not sorted in one task.
+    """
+    order = [F.col("group_buy_count").desc(), F.col("good_id").asc()]
+    ranked = group_row_number(counts.select("groups", "good_id", "group_buy_count"), ["groups"], order, name="rank")
+    return ranked.select("groups", "good_id", "group_buy_count", "rank")
 
 
 def segment_top_items(counts: DataFrame, n: int = SEGMENT_LIST_SIZE) -> DataFrame:
-    """The ``n`` goods with most lines in each segment."""
-    return segment_item_rank(counts).filter(F.col("rank") <= n)
+    """The ``n`` goods with most lines in each segment.
+
+    ``row_number() <= n`` lets Spark keep only n rows per segment in every
+    task before the shuffle, so no task ever holds a whole segment.
+    """
+    ranked = counts.select("groups", "good_id", "group_buy_count", _segment_rank().alias("rank"))
+    return ranked.filter(F.col("rank") <= n)
 
 
 def segment_fanout(segments: DataFrame, top: DataFrame) -> DataFrame:

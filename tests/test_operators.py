@@ -8,7 +8,7 @@ from shelfwise.operators import features as fe
 from shelfwise.operators import interactions as ia
 from shelfwise.operators import popularity as pop
 from shelfwise.operators import segments as seg
-from shelfwise.operators.numbering import global_row_number
+from shelfwise.operators.numbering import global_row_number, group_row_number
 from tests.shop_case import tables
 
 
@@ -97,3 +97,14 @@ def test_sales_rank_puts_null_units_last(spark):
     assert [(r.good_id, r.sellnum, r.rank) for r in ranked.orderBy("rank").collect()] == [
         (7, 2, 1), (8, 2, 2), (5, 1, 3), (6, None, 4)
     ]
+
+
+def test_group_row_number_matches_partitioned_window(spark):
+    df = spark.range(0, 3000).select(
+        (F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 501).alias("v"), F.col("id").alias("tie")
+    )
+    order = [F.col("v").desc(), F.col("tie").asc()]
+    expected = df.select("*", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("rn"))
+    for limit in (0, 100_000):
+        got = group_row_number(df, ["g"], order, name="rn", local_limit=limit)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
