@@ -46,10 +46,15 @@ def hot_recall(shop: Shop, warehouse: str, n: int = pop.HOT_LIST_SIZE) -> DataFr
 
 
 def scaled_features(shop: Shop, catalogue: DataFrame | None = None, as_of=fe.DEFAULT_AS_OF) -> DataFrame:
-    """``(cust_id, feature)``: the 17 rescaled features of each active customer."""
+    """``(cust_id, feature)``: the 17 rescaled features of each active customer.
+
+    The raw features are checkpointed (one small row per customer): both the
+    min/max pass and the scaling pass read them instead of recomputing the
+    joins over orders and order lines.
+    """
     goods = catalogue if catalogue is not None else shop.goods()
     raw = fe.raw_customer_features(shop.customs(), shop.orders(), shop.order_items(), goods, as_of)
-    return fe.minmax_scale(fe.assemble_features(raw))
+    return fe.minmax_scale(fe.assemble_features(raw.checkpoint(eager=True)))
 
 
 def segment_lists(
@@ -72,7 +77,6 @@ def segment_candidates(
 ) -> DataFrame:
     """Fits k segments on the scaled features and fans out their top-n goods."""
     segments = seg.kmeans_segments(scaled_features(shop, catalogue, as_of), k=k, seed=seed)
-    segments = segments.checkpoint(eager=True)
     return segment_lists(shop, segments, n)
 
 
