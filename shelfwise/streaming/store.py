@@ -1,29 +1,38 @@
-"""A score table kept as committed snapshots in a shared folder.
-
-Each merge writes a complete new snapshot into a fresh folder and then
-publishes it by creating an empty commit marker named after the version and
-the folder.  Creating the marker is a single atomic file-system call, so
-readers see either the previous snapshot or the new one, never a partial
-write; a merge that stops before its marker leaves only an unused folder.
-Next to the data, each snapshot can carry the list of source files it
-includes, so a merge can tell which files are already counted.
+"""A keyed table kept as committed snapshots and deltas in a shared folder.
+
+Every write goes into a fresh folder and is then published by creating an
+empty commit marker named after the version and the folder.  Creating the
+marker is a single atomic file-system call, so readers see either the
+previous state or the new one, never a partial write; a write that stops
+before its marker leaves only an unused folder.
+
+A version is either a full snapshot (``v`` folders) or a delta (``d``
+folders) holding only the rows whose key changed.  Reading takes the newest
+snapshot and every later delta and keeps, per key, the row of the highest
+version, so a micro-batch costs a write of its changed rows only.  After a
+number of deltas the merged state is written as a new snapshot.  Next to the
+data, a version can carry the list of source files it includes.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
+SNAPSHOT, DELTA = "v", "d"
 
 
 class SnapshotStore:
-    """Versioned snapshots below ``root``: ``v<version>-<id>/{data,files}``."""
+    """Versions below ``root``: ``<kind><version>.<id>/{data,files}``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = ("cust_id", "good_id")):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = list(keys)
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,35 +45,62 @@ class SnapshotStore:
         for status in self._fs.listStatus(commits):
             name = status.getPath().getName()
             version, _, folder = name.partition("-")
-            if version.isdigit() and folder:
+            if version.isdigit() and folder[:1] in (SNAPSHOT, DELTA):
                 entries.append((int(version), folder))
         return sorted(entries)
 
     def latest(self) -> tuple[int, str] | None:
-        """``(version, folder)`` of the newest committed snapshot, if any."""
+        """``(version, folder)`` of the newest committed version, if any."""
         entries = self._commit_entries()
         return entries[-1] if entries else None
 
     def has_version(self, version: int) -> bool:
         return any(v == version for v, _ in self._commit_entries())
 
-    def read(self, part: str = "data") -> DataFrame | None:
-        """The newest committed snapshot (``data`` or ``files``), or None."""
+    def _live(self) -> list[tuple[int, str]]:
+        """The newest snapshot and the deltas committed after it."""
+        entries = self._commit_entries()
+        start = max((i for i, (_, f) in enumerate(entries) if f.startswith(SNAPSHOT)), default=0)
+        return entries[start:]
+
+    def deltas_since_snapshot(self) -> int:
+        return sum(1 for _, f in self._live() if f.startswith(DELTA))
+
+    def read(self) -> DataFrame | None:
+        """The current table: per key, the row of the newest version; None if empty."""
+        live = self._live()
+        if not live:
+            return None
+        parts = [
+            self.spark.read.parquet(f"{self.root}/{folder}/data").withColumn("_version", F.lit(version))
+            for version, folder in live
+        ]
+        if len(parts) == 1:
+            return parts[0].drop("_version")
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        values = [c for c in union.columns if c not in self.keys and c != "_version"]
+        newest = F.max_by(F.struct(*values), F.col("_version")).alias("_row")
+        return union.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_row.{c}") for c in values])
+
+    def read_files(self) -> DataFrame | None:
+        """The source-file list stored with the newest version, if it has one."""
         latest = self.latest()
         if latest is None:
             return None
-        path = f"{self.root}/{latest[1]}/{part}"
+        path = f"{self.root}/{latest[1]}/files"
         if not self._fs.exists(self._Path(path)):
             return None
         return self.spark.read.parquet(path)
 
-    def commit(self, version: int, data: DataFrame, files: DataFrame | None = None) -> str:
-        """Writes a snapshot into a new folder and publishes it as ``version``."""
-        folder = f"v{version:010d}.{uuid.uuid4().hex[:12]}"
+    def commit(self, version: int, data: DataFrame, files: DataFrame | None = None, kind: str = SNAPSHOT) -> str:
+        """Writes a snapshot (or delta) into a new folder and publishes it as ``version``."""
+        folder = f"{kind}{version:010d}.{uuid.uuid4().hex[:12]}"
         data.write.mode("errorifexists").parquet(f"{self.root}/{folder}/data")
         if files is not None:
             files.write.mode("errorifexists").parquet(f"{self.root}/{folder}/files")
         marker = self._Path(f"{self.root}/{_COMMITS}/{version:010d}-{folder}")
         if not self._fs.createNewFile(marker):
-            raise RuntimeError(f"snapshot version {version} was committed concurrently")
+            raise RuntimeError(f"version {version} was committed concurrently")
         return folder

@@ -83,3 +83,15 @@ def test_quarantine_keeps_every_line_once(spark, scratch):
     reasons = sorted(r.reason for r in bad.collect())
     assert reasons == ["cust_id", "cust_id", "fields", "fields", "fields", "good_id"]
     assert read_parsed(spark, f"{scratch}/out").count() + bad.count() == lines.count()
+
+
+def test_merges_compact_into_snapshots(spark, scratch, monkeypatch):
+    monkeypatch.setattr(scores, "COMPACT_EVERY", 1)
+    write(f"{scratch}/in", sorted(FILES))
+    lines = read_log_lines(spark, f"{scratch}/in/*.log")
+    store = f"{scratch}/scores"
+    for name in sorted(FILES):
+        scores.merge_log_batch(spark, store, lines.filter(lines.log_file == name))
+    kinds = [folder[0] for _, folder in scores.SnapshotStore(spark, store)._commit_entries()]
+    assert kinds == ["v", "d", "v", "d"]
+    assert rows(scores.read_scores(spark, store)) == rows(interaction_score(lines))
