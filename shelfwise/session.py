@@ -71,3 +71,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used folder below :func:`work_dir` for one run."""
     return f"{work_dir(spark, name)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Session settings for running the recall jobs over a large shop.
+
+    Shuffle partitions start at about three per core and adaptive execution
+    coalesces small ones, splits skewed join partitions, and turns a join into a
+    broadcast only when the measured side is under the threshold.  Scan splits
+    stay at 128 MB so a task's input fits comfortably in executor memory.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.shuffle.partitions": str(max(8, total_cores * 3)),
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.session.timeZone": "UTC",
+    }
