@@ -12,6 +12,7 @@ CUSTOMS_DDL = (
 
 def customs_rows():
     t = dt.datetime(2019, 1, 1, 8, 0, 0)
+    # The identity number is made up for the test.
     base = (1, 1, 1, 1, 1, 1, 1, 1, 100, 100, 100, t, t, "110101199001011234")
     return [
         (1, 1, "acme") + base,

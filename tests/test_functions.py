@@ -49,6 +49,9 @@ def ages(spark, ids, as_of):
     return [r["age"] for r in df.collect()]
 
 
+# Identity numbers in these tests are made up: a 6-digit area, a birth date, 4 more characters.
+
+
 def test_age_leap_day_birth(spark):
     born = "110101" + "20000229" + "1234"
     assert ages(spark, [born], dt.date(2018, 2, 28)) == [17]
@@ -71,7 +74,7 @@ def test_age_digits_are_not_checked_as_a_date(spark):
 
 
 def test_age_reads_digits_as_stored(spark):
-    # A padded id shifts the digits; an old 15-digit id has no century.
+    # Made-up ids: a padded id shifts the digits; an old 15-digit id has no century.
     assert ages(spark, [" 110101200006151234 "], "2020-06-30") == [2020 - 1200]
     assert ages(spark, ["425037851224422"], "2020-06-30") == [2020 - 8512 - 1]
 

@@ -1,4 +1,4 @@
-"""Each snapshot query against its DuckDB reference SQL, on clean and odd tables."""
+"""Each snapshot query against its DuckDB SQL, on clean and odd tables."""
 
 from pathlib import Path
 
