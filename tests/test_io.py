@@ -1,8 +1,8 @@
 """Warehouse, text and database sinks replace what was there and read back exactly."""
 
-import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import popularity as pop
 from shelfwise.plans import recall
 from shelfwise.sources import jdbc
 from shelfwise.sources import warehouse as wh
@@ -18,10 +18,7 @@ def rows(df):
 
 def test_parquet_sink_replaces_other_schema(spark, scratch):
     spark.createDataFrame([(1, "a", 2.0)] * 5, "x int, y string, z double").write.parquet(f"{scratch}/{wh.HOT_TABLE}")
-    _, _, _, items, _ = tables(spark)
-    customs = tables(spark)[0]
-    from shelfwise.operators import popularity as pop
-
+    customs, _, _, items, _ = tables(spark)
     hot = pop.hot_fanout(customs, pop.top_sellers(pop.units_sold(items)))
     wh.write_table(hot, scratch, wh.HOT_TABLE)
     back = wh.read_table(spark, scratch, wh.HOT_TABLE)
@@ -38,7 +35,7 @@ def test_text_sink_lines(spark, scratch):
 
 def test_jdbc_round_trip_with_split_reads(spark, scratch):
     url = f"jdbc:derby:{scratch}/db;create=true"
-    customs, goods, *_ = tables(spark)
+    _, goods, *_ = tables(spark)
     jdbc.jdbc_sink(spark.createDataFrame([(1,)], "a int"), url, "goods", DERBY)
     jdbc.jdbc_sink(goods, url, "goods", DERBY)
     back = jdbc.jdbc_scan(spark, url, "goods", DERBY, split_column="good_id", num_partitions=3,

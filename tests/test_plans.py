@@ -7,7 +7,7 @@ import pytest
 
 from shelfwise.operators import features as fe
 from shelfwise.operators.numbering import global_row_number
-from shelfwise.plans import snapshot
+from shelfwise.plans import recall, snapshot
 from shelfwise.plans.schedule import recall_run
 from shelfwise.sources import warehouse as wh
 from shelfwise.sources.shop import ParquetShop
@@ -34,10 +34,7 @@ def test_recall_run_replaces_all_tables(spark, small_dir, scratch):
 
 
 def test_als_table_holds_top_n_per_rated_customer(spark, small_dir, scratch):
-    shop = ParquetShop(spark, small_dir)
-    from shelfwise.plans import recall
-
-    stored = recall.als_recall(shop, scratch)
+    stored = recall.als_recall(ParquetShop(spark, small_dir), scratch)
     per_customer = {r[0]: r[1] for r in stored.groupBy("cust_id").count().collect()}
     goods_in_matrix = snapshot.rating_matrix(spark, small_dir).select("gid").distinct().count()
     assert set(per_customer.values()) == {min(30, goods_in_matrix)}
