@@ -1,12 +1,13 @@
 """Global 1-based row numbers without sending every row through one task.
 
 ``row_number() over (order by k)`` with no partition puts the whole input in
-one task.  The input is checkpointed and counted first: up to ``local_limit``
+one task.  The input is persisted and counted first: up to ``local_limit``
 rows (a dictionary of a few thousand goods, say) that single sorted task is
-cheap and is used.  Above it, the rows are range-partitioned on the sort key,
-sorted inside each partition, tagged with (partition, position) and
-checkpointed again, so that the sampled range bounds cannot change between
-passes.  A small job then
+cheap and is used; its result depends only on the rows, so recomputing a lost
+cached block gives the same numbers.  Above the limit, the rows are
+range-partitioned on the sort key, sorted inside each partition, tagged with
+(partition, position) and checkpointed, so that the sampled range bounds
+cannot change between passes.  A small job then
 counts rows per partition; each row's number is its partition's offset plus
 its position.  Only one integer per partition reaches the driver.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def global_row_number(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    base = df.checkpoint(eager=True)
+    base = df.persist(StorageLevel.MEMORY_AND_DISK)
     if base.count() <= local_limit:
         return base.select("*", F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(name))
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,6 +51,7 @@ def global_row_number(
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    base.unpersist()
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     counts = dict(tagged.groupBy(part.alias("p")).count().collect())
