@@ -109,3 +109,27 @@ def test_ranking_model_round_trip(spark, scratch):
     accuracy = np.mean([r.prediction == rows[r.id][3] for r in after])
     assert accuracy > 0.9
     assert rk.model_summary(spark, model, ["x", "y"]).count() == 3
+
+
+def test_segment_lists_equal_sql_given_fitted_segments(spark, small_dir, features, tmp_path):
+    from tests.compare import diff, duckdb_result
+
+    segments = seg.kmeans_segments(features, k=6)
+    seg_path = str(tmp_path / "segments.parquet")
+    segments.write.parquet(seg_path)
+    got = recall.segment_lists(ParquetShop(spark, small_dir), spark.read.parquet(seg_path))
+    sql = f"""
+    WITH seg AS (SELECT * FROM read_parquet('{seg_path}/*.parquet')),
+    cnt AS (
+      SELECT seg.groups, i.good_id, count(*) AS group_buy_count
+      FROM order_items i JOIN shop_orders o ON o.ord_id = i.ord_id JOIN seg ON seg.cust_id = o.cust_id
+      WHERE i.good_id IS NOT NULL GROUP BY seg.groups, i.good_id
+    ),
+    rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY groups ORDER BY group_buy_count DESC, good_id) AS INTEGER) AS rank FROM cnt)
+    SELECT seg.groups, seg.cust_id, rk.good_id, rk.group_buy_count, rk.rank
+    FROM seg JOIN rk ON rk.groups = seg.groups WHERE rk.rank <= 30
+    """
+    cols, expected = duckdb_result(sql, small_dir)
+    assert got.columns == cols
+    problem = diff([tuple(r) for r in got.collect()], expected)
+    assert not problem, problem

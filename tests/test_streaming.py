@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from shelfwise.operators.interactions import interaction_score
 from shelfwise.sources.clicklog import action_log_scan, read_log_lines
 from shelfwise.streaming import ingest, scores
@@ -95,3 +97,14 @@ def test_merges_compact_into_snapshots(spark, scratch, monkeypatch):
     kinds = [folder[0] for _, folder in scores.SnapshotStore(spark, store)._commit_entries()]
     assert kinds == ["v", "d", "v", "d"]
     assert rows(scores.read_scores(spark, store)) == rows(interaction_score(lines))
+
+
+def test_scan_can_stop_on_malformed_lines(spark, scratch):
+    write(scratch, sorted(FILES))
+    with pytest.raises(ValueError):
+        action_log_scan(spark, f"{scratch}/*.log", on_malformed="fail")
+    clean = f"{scratch}/clean"
+    os.makedirs(clean)
+    with open(os.path.join(clean, "web09-20200601.log"), "w", encoding="utf-8") as fh:
+        fh.write("BROWSE t 1 2 x\nCOLLECT t 3 4 y\n")
+    assert action_log_scan(spark, f"{clean}/*.log", on_malformed="fail").count() == 2
