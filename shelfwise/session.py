@@ -79,7 +79,8 @@ def cluster_settings(total_cores: int) -> dict[str, str]:
     Shuffle partitions start at about three per core and adaptive execution
     coalesces small ones, splits skewed join partitions, and turns a join into a
     broadcast only when the measured side is under the threshold.  Scan splits
-    stay at 128 MB so a task's input fits comfortably in executor memory.
+    stay at 128 MB so a task's input fits comfortably in executor memory.  The
+    streaming score state lives in RocksDB, so it may outgrow executor memory.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
@@ -90,4 +91,6 @@ def cluster_settings(total_cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(max(8, total_cores * 3)),
         "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
