@@ -24,6 +24,8 @@ SEGMENT_LIST_SIZE = 30
 KMEANS_MAX_ITER = 20
 KMEANS_TOL = 1e-4
 DEFAULT_SEED = 20200630
+# Largest segment-list table that is broadcast to the members.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _features_for_fit(features: DataFrame, feature_col: str, num_partitions: int | None) -> DataFrame:
@@ -150,13 +152,23 @@ def segment_top_items(counts: DataFrame, n: int = SEGMENT_LIST_SIZE) -> DataFram
     return ranked.filter(F.col("rank") <= n)
 
 
-def segment_fanout(segments: DataFrame, top: DataFrame) -> DataFrame:
+def segment_fanout(
+    segments: DataFrame,
+    top: DataFrame,
+    max_groups: int | None = None,
+    n: int = SEGMENT_LIST_SIZE,
+) -> DataFrame:
     """Each segment member with every good of its segment's list.
 
-    The list holds at most n goods per segment, so it is broadcast and the
-    member side is never shuffled, however unevenly members spread over
-    segments.
+    When the number of segments is known (``max_groups``, e.g. the k of the
+    clustering), the lists hold at most ``max_groups x n`` rows; such a bounded
+    list is broadcast and the member side is never shuffled, however unevenly
+    members spread over segments.  Otherwise adaptive execution decides from
+    the measured size.
     """
-    return segments.select("groups", "cust_id").join(F.broadcast(top), "groups").select(
+    lists = top
+    if max_groups is not None and max_groups * n <= MAX_BROADCAST_ROWS:
+        lists = F.broadcast(top)
+    return segments.select("groups", "cust_id").join(lists, "groups").select(
         "groups", "cust_id", "good_id", "group_buy_count", "rank"
     )

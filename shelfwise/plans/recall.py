@@ -61,10 +61,14 @@ def segment_lists(
     shop: Shop,
     segments: DataFrame,
     n: int = seg.SEGMENT_LIST_SIZE,
+    max_groups: int | None = None,
 ) -> DataFrame:
-    """``(groups, cust_id, good_id, group_buy_count, rank)`` for given segments."""
+    """``(groups, cust_id, good_id, group_buy_count, rank)`` for given segments.
+
+    ``max_groups`` is the number of segments when it is known in advance.
+    """
     counts = seg.segment_item_count(segments, shop.orders(), shop.order_items())
-    return seg.segment_fanout(segments, seg.segment_top_items(counts, n))
+    return seg.segment_fanout(segments, seg.segment_top_items(counts, n), max_groups=max_groups, n=n)
 
 
 def segment_candidates(
@@ -77,7 +81,7 @@ def segment_candidates(
 ) -> DataFrame:
     """Fits k segments on the scaled features and fans out their top-n goods."""
     segments = seg.kmeans_segments(scaled_features(shop, catalogue, as_of), k=k, seed=seed)
-    return segment_lists(shop, segments, n)
+    return segment_lists(shop, segments, n, max_groups=k)
 
 
 def segment_recall(
