@@ -67,6 +67,13 @@ def test_filters_drop_null_and_other_flags(spark):
     assert sorted(r.cust_id for r in cat.active_customers(customs).collect()) == [1, 3]
 
 
+def test_filters_accept_boolean_flags(spark):
+    goods = spark.createDataFrame([(1, True), (2, False), (3, None)], "good_id bigint, is_sale boolean")
+    assert [r.good_id for r in cat.on_sale_filter(goods).collect()] == [1]
+    customs = spark.createDataFrame([(1, True), (2, False), (3, None)], "cust_id bigint, active boolean")
+    assert [r.cust_id for r in cat.active_customer_filter(customs).collect()] == [1]
+
+
 def test_global_row_number_matches_single_task_numbering(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") * 7919 % 1000).alias("k"), F.col("id").alias("tie")
