@@ -70,3 +70,13 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     text = plan_text(snapshot.customer_spend(spark, small_dir))
     assert "PushedFilters: [IsNotNull(is_sale), EqualTo(is_sale,1)" in text
     assert "ReadSchema: struct<good_id:bigint,price:decimal(12,2),is_sale:int>" in text
+
+
+def test_command_line_runs_jobs(spark, small_dir, scratch):
+    from shelfwise import cli
+
+    assert cli.main(["catalogue", "--shop", small_dir, "--warehouse", scratch]) == 0
+    assert cli.main(["hot-recall", "--shop", small_dir, "--warehouse", scratch]) == 0
+    stored = wh.read_table(spark, scratch, wh.HOT_TABLE)
+    assert stored.count() == snapshot.hot_fanout(spark, small_dir).count()
+    assert wh.read_table(spark, scratch, wh.CATALOGUE_TABLE).count() == snapshot.on_sale_filter(spark, small_dir).count()
