@@ -174,14 +174,14 @@ def raw_customer_features(
     codes = company_index(active).select("company", "compId")
     firsts = active.agg(F.struct(F.min("create_at").alias("c"), F.min("last_login_time").alias("l"))).scalar()
     min_create, min_login = F.col("_e.c"), F.col("_e.l")
-    prof = active.select("*", firsts.alias("_e")).select(
+    prof = active.select("*", firsts.alias("_e"), age_on("idno", as_of).alias("_age")).select(
         "cust_id",
         "company",
         *FEATURES[:8],
         membership_tier("membership_level").alias("mslevel"),
         F.datediff(F.to_date("create_at"), F.to_date(min_create)).alias("reg_date"),
         F.datediff(F.to_date("last_login_time"), F.to_date(min_login)).alias("lasttime"),
-        age_band(age_on("idno", as_of)).alias("age"),
+        age_band("_age").alias("age"),
         points_tier("biz_point").alias("user_score"),
         login_tier("login_count").alias("logincount"),
     )
