@@ -28,7 +28,7 @@ def _shop(spark: SparkSession, args: argparse.Namespace) -> Shop:
     props = {"user": args.user or "", "password": os.environ.get(args.password_env or "", "")}
     if args.driver:
         props["driver"] = args.driver
-    return JdbcShop(spark, args.jdbc_url, props, num_partitions=args.jdbc_partitions)
+    return JdbcShop(spark, args.jdbc_url, props, num_partitions=args.jdbc_partitions, log_path=args.log_path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--password-env", help="environment variable holding the database password")
         p.add_argument("--driver", help="JDBC driver class")
         p.add_argument("--jdbc-partitions", type=int, default=8)
+        p.add_argument("--log-path", help="folder or glob of click-log files (with --jdbc-url)")
         p.add_argument("--warehouse", required=True)
 
     p = sub.add_parser("recall-run", help="checks, catalogue, then hot, segment and ALS recall")

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.clicklog import read_log_lines
 from shelfwise.sources.jdbc import jdbc_scan
 
 # The shop's tables: customer profiles, catalogue, order headers, order lines
@@ -68,11 +69,13 @@ class ParquetShop(Shop):
 
 
 class JdbcShop(Shop):
-    """The live shop database.
+    """The live shop database, with the click log read from its text files.
 
     ``tables`` maps our table names to database table names; ``split_columns``
     names, per table, the numeric column whose ranges split the read into
-    ``num_partitions`` parallel queries.
+    ``num_partitions`` parallel queries.  ``log_path`` (a folder or glob of the
+    web hosts' ``*.log`` files) supplies the click log; without it the log is
+    read from a database table named ``action_log`` with ``(log_file, line)``.
     """
 
     def __init__(
@@ -83,8 +86,10 @@ class JdbcShop(Shop):
         tables: Mapping[str, str] | None = None,
         split_columns: Mapping[str, str] | None = None,
         num_partitions: int = 8,
+        log_path: str | None = None,
     ):
         self.spark = spark
+        self.log_path = log_path
         self.url = url
         self.properties = dict(properties)
         self.tables = dict(tables or {})
@@ -94,6 +99,11 @@ class JdbcShop(Shop):
         )
         self.num_partitions = num_partitions
 
+    def action_log(self) -> DataFrame:
+        if self.log_path:
+            return read_log_lines(self.spark, self.log_path)
+        return self.table("action_log")
+
     def table(self, name: str) -> DataFrame:
         return jdbc_scan(
             self.spark,

@@ -1,5 +1,7 @@
 """Warehouse, text and database sinks replace what was there and read back exactly."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from shelfwise.operators import popularity as pop
@@ -51,8 +53,15 @@ def test_jdbc_shop_feeds_a_job(spark, scratch):
     customs, goods, orders, items, _ = tables(spark)
     for name, df in [("customs", customs), ("goods", goods), ("shop_orders", orders), ("order_items", items)]:
         jdbc.jdbc_sink(df, url, name, DERBY)
-    shop = JdbcShop(spark, url, dict(DERBY, preferTimestampNTZ="true"), num_partitions=2)
+    logs = f"{scratch}/logs"
+    os.makedirs(logs)
+    with open(f"{logs}/web00-20200601.log", "w", encoding="utf-8") as fh:
+        # Made-up click-log lines.
+        fh.write("BROWSE t 1 1 x\nCOLLECT t 2 4 x\n")
+    shop = JdbcShop(spark, url, dict(DERBY, preferTimestampNTZ="true"), num_partitions=2, log_path=f"{logs}/*.log")
     assert recall.hot_list(shop).count() == 16
+    ratings, _, _ = recall.ratings_and_ids(shop)
+    assert sorted(tuple(r) for r in ratings.collect()) == [(1, 1, 1.0), (2, 3, 2.0)]
     stored = recall.sellable_catalogue(shop, f"{scratch}/wh")
     assert sorted(r.good_id for r in stored.collect()) == [1, 2, 4]
 
