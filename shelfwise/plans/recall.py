@@ -118,6 +118,8 @@ def als_candidates(
     """``(cust_id, good_id, rank, score)``: each rated customer's n best ALS goods."""
     ratings, uids, gids = ratings_and_ids(shop, catalogue)
     ratings = ratings.checkpoint(eager=True)
+    if ratings.isEmpty():
+        return shop.spark.createDataFrame([], "cust_id bigint, good_id bigint, rank int, score double")
     model = fz.als_fit(ratings, seed=seed, checkpoint_dir=checkpoint_dir)
     top = fz.als_top_items(model, n)
     return ia.decode_ids(top, uids, gids).select(

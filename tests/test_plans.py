@@ -80,3 +80,16 @@ def test_command_line_runs_jobs(spark, small_dir, scratch):
     stored = wh.read_table(spark, scratch, wh.HOT_TABLE)
     assert stored.count() == snapshot.hot_fanout(spark, small_dir).count()
     assert wh.read_table(spark, scratch, wh.CATALOGUE_TABLE).count() == snapshot.on_sale_filter(spark, small_dir).count()
+
+
+def test_als_recall_of_a_shop_without_ratings(spark, scratch):
+    from tests.shop_case import tables
+
+    customs, goods, orders, items, _ = tables(spark)
+    for name, df in [("customs", customs), ("goods", goods), ("shop_orders", orders), ("order_items", items)]:
+        df.write.parquet(f"{scratch}/shop/{name}.parquet")
+    # Made-up log whose keys match no customer.
+    spark.createDataFrame([("web00-20200601.log", "BROWSE t 77 1 x")], "log_file string, line string") \
+        .write.parquet(f"{scratch}/shop/action_log.parquet")
+    stored = recall.als_recall(ParquetShop(spark, f"{scratch}/shop"), f"{scratch}/wh")
+    assert stored.count() == 0 and stored.columns == ["cust_id", "good_id", "rank", "score"]
