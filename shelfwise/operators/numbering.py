@@ -1,13 +1,9 @@
 """Global 1-based row numbers without sending every row through one task.
 
 ``row_number() over (order by k)`` with no partition puts the whole input in
-one task.  The input is persisted and counted first: up to ``local_limit``
-rows (a dictionary of a few thousand goods, say) that single sorted task is
-cheap and is used; its result depends only on the rows, so recomputing a lost
-cached block gives the same numbers.  Above the limit, the rows are
-range-partitioned on the sort key, sorted inside each partition, tagged with
-(partition, position) and checkpointed, so that the sampled range bounds
-cannot change between passes.  A small job then
+one task.  Instead the rows are range-partitioned on the sort key, sorted
+inside each partition, tagged with (partition, position) and checkpointed, so
+that the sampled range bounds cannot change between passes.  A small job then
 counts rows per partition; each row's number is its partition's offset plus
 its position.  Only one integer per partition reaches the driver.
 """
@@ -16,14 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-LOCAL_LIMIT = 200_000
 
 
 def global_row_number(
@@ -31,7 +25,6 @@ def global_row_number(
     order_by: Sequence[Column | str],
     name: str = "rn",
     num_partitions: int | None = None,
-    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """``df`` plus ``name``: the 1-based position in ``order_by`` order, no gaps.
 
@@ -40,18 +33,14 @@ def global_row_number(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    base = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if base.count() <= local_limit:
-        return base.select("*", F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(name))
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = list(df.columns)
     tagged = (
-        base.repartitionByRange(n, *order_by)
+        df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    base.unpersist()
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     counts = dict(tagged.groupBy(part.alias("p")).count().collect())
@@ -73,7 +62,6 @@ def group_row_number(
     group_cols: Sequence[str],
     order_by: Sequence[Column | str],
     name: str = "rn",
-    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """1-based position within each group, without sorting a whole group in one task.
 
@@ -82,7 +70,7 @@ def group_row_number(
     holding a large share of all rows is spread over many range partitions.
     """
     keyed = [F.col(c).asc() for c in group_cols] + list(order_by)
-    numbered = global_row_number(df, keyed, name="_g", local_limit=local_limit)
+    numbered = global_row_number(df, keyed, name="_g")
     keys = [f"_k{i}" for i in range(len(group_cols))]
     starts = numbered.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(
         F.min("_g").alias("_start")

@@ -79,12 +79,12 @@ def test_global_row_number_matches_single_task_numbering(spark):
         (F.col("id") * 7919 % 1000).alias("k"), F.col("id").alias("tie")
     ).repartition(13)
     order = [F.col("k").desc(), F.col("tie").asc()]
-    ours = global_row_number(df, order, name="rn", num_partitions=11, local_limit=0)
+    ours = global_row_number(df, order, name="rn", num_partitions=11)
     expected = df.select("k", "tie", F.row_number().over(Window.orderBy(*order)).alias("rn"))
     assert sorted(tuple(r) for r in ours.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
-def test_global_row_number_small_input_path(spark):
+def test_global_row_number_of_a_permutation(spark):
     df = spark.range(0, 300).select((F.col("id") * 37 % 300).alias("k"))
     got = global_row_number(df, [F.col("k")], name="rn")
     assert sorted((r.k, r.rn) for r in got.collect()) == [(k, k + 1) for k in range(300)]
@@ -93,7 +93,6 @@ def test_global_row_number_small_input_path(spark):
 def test_global_row_number_of_empty_input(spark):
     df = spark.createDataFrame([], "k bigint")
     assert global_row_number(df, [F.col("k")]).count() == 0
-    assert global_row_number(df, [F.col("k")], local_limit=0).count() == 0
 
 
 def test_sales_rank_puts_null_units_last(spark):
@@ -112,6 +111,5 @@ def test_group_row_number_matches_partitioned_window(spark):
     )
     order = [F.col("v").desc(), F.col("tie").asc()]
     expected = df.select("*", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("rn"))
-    for limit in (0, 100_000):
-        got = group_row_number(df, ["g"], order, name="rn", local_limit=limit)
-        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+    got = group_row_number(df, ["g"], order, name="rn")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())

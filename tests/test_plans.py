@@ -52,16 +52,21 @@ def test_no_python_evaluation_in_plans(spark, small_dir, name):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_large_numbering_uses_no_window(spark, small_dir):
-    # Above the local limit, numbering must not become one unpartitioned window task.
+@pytest.mark.parametrize("name", ["sales_rank", "dense_user_ids", "dense_item_ids", "company_index"])
+def test_whole_table_numbering_uses_no_window(spark, small_dir, name):
+    # Global numbering must not become one unpartitioned window task.
+    assert "Window" not in plan_text(getattr(snapshot, name)(spark, small_dir))
+
+
+def test_numbering_plan_has_no_window(spark, small_dir):
     keys = ParquetShop(spark, small_dir).customs().select("cust_id").distinct()
-    text = plan_text(global_row_number(keys, ["cust_id"], name="uid", local_limit=10))
-    assert "Window" not in text
+    assert "Window" not in plan_text(global_row_number(keys, ["cust_id"], name="uid"))
 
 
 def test_earliest_dates_and_scaling_use_no_window(spark, small_dir):
     for name in ("earliest_dates", "days_since_earliest"):
         assert "Window" not in plan_text(getattr(snapshot, name)(spark, small_dir))
+    assert "Window" not in plan_text(snapshot.raw_customer_features(spark, small_dir))
     raw = snapshot.raw_customer_features(spark, small_dir).checkpoint(eager=True)
     assert "Window" not in plan_text(fe.customer_features(raw))
 
