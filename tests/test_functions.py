@@ -122,3 +122,33 @@ def test_action_weight_exact_match(spark):
     values = ["BROWSE", "COLLECT", "BUYCAR", "BUY", "browse", "Browse", "SHARE", ""]
     got = mapped(spark, values, "string", action_weight)
     assert [got[v] for v in values] == [1, 2, 3, 8, 8, 8, 8, 8]
+
+
+def java_style_split(line: str) -> list[str]:
+    """Brute-force positional split: cut at every space, drop trailing empty fields."""
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_matches_brute_force_on_random_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from([" ", " ", "\t", "a", "B", "7", "-", "+", "é", "x"])
+    lines = st.lists(st.text(alphabet, max_size=16), min_size=40, max_size=40)
+
+    @settings(max_examples=5, deadline=None)
+    @given(lines)
+    def check(batch):
+        df = spark.createDataFrame([(i, s) for i, s in enumerate(batch)], "i int, line string")
+        got = {r.i: r for r in parse_lines(df, keep=("i",)).collect()}
+        for i, s in enumerate(batch):
+            parts = java_style_split(s)
+            assert (got[i].n_fields >= 5) == (len(parts) >= 5), repr(s)
+            if len(parts) >= 5:
+                assert got[i].n_fields == len(parts), repr(s)
+                assert (got[i].act, got[i].act_time, got[i].cust_id, got[i].good_id, got[i].browse) == tuple(parts[:5])
+
+    check()
