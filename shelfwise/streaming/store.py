@@ -47,7 +47,12 @@ class SnapshotStore:
             version, _, folder = name.partition("-")
             if version.isdigit() and folder[:1] in (SNAPSHOT, DELTA):
                 entries.append((int(version), folder))
-        return sorted(entries)
+        # One writer per store is expected; should two commits of a version race,
+        # the first folder by name wins, for every reader alike.
+        first: dict[int, str] = {}
+        for version, folder in sorted(entries):
+            first.setdefault(version, folder)
+        return sorted(first.items())
 
     def latest(self) -> tuple[int, str] | None:
         """``(version, folder)`` of the newest committed version, if any."""
@@ -96,6 +101,8 @@ class SnapshotStore:
 
     def commit(self, version: int, data: DataFrame, files: DataFrame | None = None, kind: str = SNAPSHOT) -> str:
         """Writes a snapshot (or delta) into a new folder and publishes it as ``version``."""
+        if self.has_version(version):
+            raise RuntimeError(f"version {version} is already committed")
         folder = f"{kind}{version:010d}.{uuid.uuid4().hex[:12]}"
         data.write.mode("errorifexists").parquet(f"{self.root}/{folder}/data")
         if files is not None:

@@ -98,3 +98,14 @@ def test_als_recall_of_a_shop_without_ratings(spark, scratch):
         .write.parquet(f"{scratch}/shop/action_log.parquet")
     stored = recall.als_recall(ParquetShop(spark, f"{scratch}/shop"), f"{scratch}/wh")
     assert stored.count() == 0 and stored.columns == ["cust_id", "good_id", "rank", "score"]
+
+
+def test_recall_run_removes_only_its_own_checkpoints(spark, small_dir, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/ckpt/earlier-run")
+    before = spark.sparkContext.getCheckpointDir()
+    recall_run(ParquetShop(spark, small_dir), f"{scratch}/wh", f"{scratch}/ckpt")
+    assert os.listdir(f"{scratch}/ckpt") == ["earlier-run"]
+    after = spark.sparkContext.getCheckpointDir()
+    assert after.rsplit("/", 1)[0] == before.rsplit("/", 1)[0]

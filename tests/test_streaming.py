@@ -108,3 +108,15 @@ def test_scan_can_stop_on_malformed_lines(spark, scratch):
     with open(os.path.join(clean, "web09-20200601.log"), "w", encoding="utf-8") as fh:
         fh.write("BROWSE t 1 2 x\nCOLLECT t 3 4 y\n")
     assert action_log_scan(spark, f"{clean}/*.log", on_malformed="fail").count() == 2
+
+
+def test_uncommitted_folders_are_not_read(spark, scratch):
+    store = scores.SnapshotStore(spark, f"{scratch}/store")
+    first = spark.createDataFrame([(1, 1, 5), (1, 2, 3)], scores.SCORE_SCHEMA)
+    store.commit(1, first)
+    # A write that stopped before its commit marker leaves a folder nobody reads.
+    spark.createDataFrame([(1, 1, 99)], scores.SCORE_SCHEMA).write.parquet(f"{scratch}/store/d0000000002.orphan/data")
+    store.commit(2, spark.createDataFrame([(1, 2, 4)], scores.SCORE_SCHEMA), kind=scores.DELTA)
+    assert rows(store.read()) == [(1, 1, 5), (1, 2, 4)]
+    with pytest.raises(Exception):
+        store.commit(2, first, kind=scores.DELTA)
