@@ -76,18 +76,16 @@ class SnapshotStore:
         live = self._live()
         if not live:
             return None
-        parts = [
-            self.spark.read.parquet(f"{self.root}/{folder}/data").withColumn("_version", F.lit(version))
-            for version, folder in live
-        ]
-        if len(parts) == 1:
-            return parts[0].drop("_version")
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        values = [c for c in union.columns if c not in self.keys and c != "_version"]
+        paths = [f"{self.root}/{folder}/data" for _, folder in live]
+        if len(paths) == 1:
+            return self.spark.read.parquet(paths[0])
+        # One scan over all live folders; each row's version comes from its folder name.
+        union = self.spark.read.parquet(*paths)
+        version = F.regexp_extract(F.col("_metadata.file_path"), r"/[vd](\d{10})\.[0-9a-f]+/data/", 1)
+        values = [c for c in union.columns if c not in self.keys]
+        tagged = union.select(*union.columns, version.cast("long").alias("_version"))
         newest = F.max_by(F.struct(*values), F.col("_version")).alias("_row")
-        return union.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_row.{c}") for c in values])
+        return tagged.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_row.{c}") for c in values])
 
     def read_files(self) -> DataFrame | None:
         """The source-file list stored with the newest version, if it has one."""
