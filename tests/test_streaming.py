@@ -120,3 +120,14 @@ def test_uncommitted_folders_are_not_read(spark, scratch):
     assert rows(store.read()) == [(1, 1, 5), (1, 2, 4)]
     with pytest.raises(Exception):
         store.commit(2, first, kind=scores.DELTA)
+
+
+def test_ingest_service_can_be_started_and_stopped(spark, scratch):
+    src, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    write(src, sorted(FILES)[:1])
+    query = ingest.start_log_ingest(spark, src, table, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert ingest.read_ingested(spark, table).count() == 3
