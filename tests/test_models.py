@@ -25,8 +25,7 @@ def ratings(spark, small_dir):
     return ia.rating_matrix(s.action_log(), s.customs(), s.goods()).checkpoint(eager=True)
 
 
-def test_kmeans_segments_laws(features):
-    k = 8
+def check_kmeans_laws(features, k):
     labels = seg.kmeans_segments(features, k=k)
     pts = {r.cust_id: np.array(r.feature) for r in features.collect()}
     lab = {r.cust_id: r.groups for r in labels.collect()}
@@ -44,6 +43,15 @@ def test_kmeans_segments_laws(features):
     assert within < total
 
 
+def test_kmeans_segments_laws(features):
+    check_kmeans_laws(features, 8)
+
+
+def test_kmeans_laws_on_odd_rows(spark, odd_dir):
+    odd = recall.scaled_features(ParquetShop(spark, odd_dir)).checkpoint(eager=True)
+    check_kmeans_laws(odd, 12)
+
+
 def test_kmeans_elbow_costs_are_bounded(features):
     costs = seg.kmeans_elbow(features, ks=[2, 3, 5]).collect()
     assert [r.k for r in sorted(costs)] == [2, 3, 5]
@@ -53,6 +61,15 @@ def test_kmeans_elbow_costs_are_bounded(features):
 
 
 def test_als_fit_and_top_items(spark, ratings):
+    check_als_laws(ratings)
+
+
+def test_als_laws_on_odd_rows(spark, odd_dir):
+    s = ParquetShop(spark, odd_dir)
+    check_als_laws(ia.rating_matrix(s.action_log(), s.customs(), s.goods()).checkpoint(eager=True))
+
+
+def check_als_laws(ratings):
     model = fz.als_fit(ratings)
     factors = fz.factor_table(model)
     users = {r.id: np.array(r.factors) for r in factors.filter("side = 'user'").collect()}
