@@ -22,6 +22,8 @@ ALS_CHECKPOINT_INTERVAL = 2
 ALS_LIST_SIZE = 30
 DEFAULT_SEED = 20200630
 TRAIN_FRACTION = 0.8
+# Ratings per item block: item blocks grow with the data, not with the cluster.
+RATINGS_PER_ITEM_BLOCK = 5_000_000
 
 
 def als_fit(
@@ -33,13 +35,17 @@ def als_fit(
     seed: int = DEFAULT_SEED,
     checkpoint_dir: str | None = None,
     num_blocks: int | None = None,
+    num_item_blocks: int | None = None,
 ) -> ALSModel:
     """Fits explicit-feedback ALS to ``(uid, gid, score)`` ratings.
 
     ``checkpoint_dir`` (if given) becomes the context's checkpoint folder;
-    otherwise the session's folder is used.  User and item factors are split
-    into ``num_blocks`` blocks each, by default one per core of the cluster, so
-    every solve step keeps all cores busy however large the matrix.
+    otherwise the session's folder is used.  User factors are split into
+    ``num_blocks`` blocks, by default one per core of the cluster.  Item
+    factors get one block per few million ratings (at least two, at most one
+    per core): the item side is far smaller than the user side, and the top-n
+    step later shuffles one partial list per user and item block, so fewer,
+    fuller item blocks keep that shuffle small.
     """
     spark = ratings.sparkSession
     if checkpoint_dir:
@@ -59,8 +65,12 @@ def als_fit(
         ratingCol="score",
         coldStartStrategy="drop",
     )
-    blocks = num_blocks or spark.sparkContext.defaultParallelism
-    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    cores = spark.sparkContext.defaultParallelism
+    user_blocks = num_blocks or cores
+    item_blocks = num_item_blocks or num_blocks
+    if not item_blocks:
+        item_blocks = min(cores, max(2, -(-ratings.count() // RATINGS_PER_ITEM_BLOCK)))
+    als = als.setNumUserBlocks(user_blocks).setNumItemBlocks(item_blocks)
     return als.fit(ratings.select("uid", "gid", F.col("score").cast("float").alias("score")))
 
 
