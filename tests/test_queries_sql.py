@@ -24,12 +24,7 @@ def test_query_matches_sql(spark, small_dir, sql_file):
     check(spark, sql_file.stem, small_dir)
 
 
-ODD_CASES = [
-    "company_index", "raw_customer_features", "customer_spend", "sales_rank", "interaction_score",
-    "action_log_quarantine", "input_validation", "age_from_id", "days_since_earliest", "decode_ids",
-]
-
-
-@pytest.mark.parametrize("name", ODD_CASES)
-def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[f.stem for f in SQL_FILES])
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, sql_file):
+    # Tables with nulls, repeated rows and repeated keys.
+    check(spark, sql_file.stem, odd_dir)
