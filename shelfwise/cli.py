@@ -49,8 +49,13 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("recall-run", help="checks, catalogue, then hot, segment and ALS recall")
     shop_args(p)
     p.add_argument("--checkpoints", required=True, help="shared folder for this run's checkpoints")
-    for name in ("catalogue", "hot-recall", "segment-recall", "als-recall"):
-        shop_args(sub.add_parser(name))
+    for name, text in (
+        ("catalogue", "store the goods on sale as dwd_good"),
+        ("hot-recall", "store the 100 best sellers for every customer as dwd_hotsell"),
+        ("segment-recall", "store each K-Means segment's 30 most-ordered goods for its members as dwd_kMeans"),
+        ("als-recall", "store each rated customer's 30 best ALS goods as dwd_ALS_Iter20"),
+    ):
+        shop_args(sub.add_parser(name, help=text))
     p = sub.add_parser("ingest-logs", help="append new click-log files to the parsed-log table")
     p.add_argument("--source", required=True)
     p.add_argument("--table", required=True)
