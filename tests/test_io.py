@@ -14,6 +14,12 @@ from tests.shop_case import tables
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
+def derby_url(spark, folder):
+    # The embedded database writes its log next to it, not into the working folder.
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return f"jdbc:derby:{folder}/db;create=true"
+
+
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
@@ -36,7 +42,7 @@ def test_text_sink_lines(spark, scratch):
 
 
 def test_jdbc_round_trip_with_split_reads(spark, scratch):
-    url = f"jdbc:derby:{scratch}/db;create=true"
+    url = derby_url(spark, scratch)
     _, goods, *_ = tables(spark)
     jdbc.jdbc_sink(spark.createDataFrame([(1,)], "a int"), url, "goods", DERBY)
     jdbc.jdbc_sink(goods, url, "goods", DERBY)
@@ -49,7 +55,7 @@ def test_jdbc_round_trip_with_split_reads(spark, scratch):
 
 
 def test_jdbc_shop_feeds_a_job(spark, scratch):
-    url = f"jdbc:derby:{scratch}/db;create=true"
+    url = derby_url(spark, scratch)
     customs, goods, orders, items, _ = tables(spark)
     for name, df in [("customs", customs), ("goods", goods), ("shop_orders", orders), ("order_items", items)]:
         jdbc.jdbc_sink(df, url, name, DERBY)
