@@ -104,6 +104,39 @@ def customer_spend(orders: DataFrame, order_items: DataFrame, goods: DataFrame)
     )
 
 
+def customer_good_purchases(orders: DataFrame, order_items: DataFrame, goods: DataFrame) -> DataFrame:
+    """``(cust_id, good_id, lines, priced_lines, pay)`` per customer and good.
+
+    One pass over the order lines serves both the spend feature (catalogue
+    lines at current price) and the segment lists (order lines per good), so a
+    job that needs both shuffles the order lines once.  ``lines`` counts every
+    line, ``priced_lines`` the lines whose good is in the catalogue, and
+    ``pay`` sums quantity x price over those (null when none has both).
+    """
+    priced = catalogue_keys(goods).select("good_id", "price", F.lit(True).alias("_in"))
+    return (
+        order_items.filter(F.col("good_id").isNotNull())
+        .select("ord_id", "good_id", "buy_num")
+        .join(orders.select("ord_id", "cust_id").filter(F.col("cust_id").isNotNull()), "ord_id")
+        .join(priced, "good_id", "left")
+        .groupBy("cust_id", "good_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("_in").isNotNull()).alias("priced_lines"),
+            F.sum(F.col("buy_num") * F.col("price")).alias("pay"),
+        )
+    )
+
+
+def spend_from_purchases(purchases: DataFrame) -> DataFrame:
+    """``(cust_id, pay)`` from :func:`customer_good_purchases`, as :func:`customer_spend`."""
+    return (
+        purchases.filter(F.col("priced_lines") > 0)
+        .groupBy("cust_id")
+        .agg(F.sum("pay").cast(PAY_TYPE).alias("pay"))
+    )
+
+
 def customer_purchase_stats(
     customs: DataFrame, orders: DataFrame, order_items: DataFrame, goods: DataFrame
 ) -> DataFrame:
@@ -116,15 +149,21 @@ def customer_purchase_stats(
     )
 
 
-def _with_purchases(customers: DataFrame, orders: DataFrame, order_items: DataFrame, goods: DataFrame) -> DataFrame:
+def _with_purchases(
+    customers: DataFrame,
+    orders: DataFrame,
+    order_items: DataFrame,
+    goods: DataFrame,
+    purchases: DataFrame | None = None,
+) -> DataFrame:
     """``customers`` left-joined with order counts and spend (null for non-buyers).
 
     Both statistics come out hash-partitioned by ``cust_id``, so the two joins
-    reuse that partitioning instead of shuffling again.
+    reuse that partitioning instead of shuffling again.  Spend comes from
+    ``purchases`` when a job has already computed them.
     """
-    return customers.join(customer_order_count(orders), "cust_id", "left").join(
-        customer_spend(orders, order_items, goods), "cust_id", "left"
-    )
+    spend = customer_spend(orders, order_items, goods) if purchases is None else spend_from_purchases(purchases)
+    return customers.join(customer_order_count(orders), "cust_id", "left").join(spend, "cust_id", "left")
 
 
 def earliest_dates(active: DataFrame) -> DataFrame:
@@ -168,8 +207,13 @@ def raw_customer_features(
     order_items: DataFrame,
     goods: DataFrame,
     as_of: dt.date | str | Column | None = DEFAULT_AS_OF,
+    purchases: DataFrame | None = None,
 ) -> DataFrame:
-    """The 17 features before rescaling, one row per active customer; nulls are 0."""
+    """The 17 features before rescaling, one row per active customer; nulls are 0.
+
+    ``purchases`` (from :func:`customer_good_purchases`) may be passed by a job
+    that also needs them elsewhere.
+    """
     active = active_customers(customs).select(*PROFILE_COLUMNS)
     codes = company_index(active).select("company", "compId")
     firsts = active.agg(F.struct(F.min("create_at").alias("c"), F.min("last_login_time").alias("l"))).scalar()
@@ -186,7 +230,7 @@ def raw_customer_features(
         login_tier("login_count").alias("logincount"),
     )
     joined = prof.join(codes, prof["company"].eqNullSafe(codes["company"]), "left").drop(codes["company"])
-    joined = _with_purchases(joined, orders, order_items, goods)
+    joined = _with_purchases(joined, orders, order_items, goods, purchases)
     out = [F.col("cust_id")]
     for c in FEATURES:
         if c == "buycount":

@@ -109,15 +109,27 @@ def segment_order_lines(segments: DataFrame, orders: DataFrame, order_items: Dat
     )
 
 
-def segment_item_count(segments: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """``(groups, good_id, group_buy_count)``: order lines per segment and good."""
-    per_customer = (
-        order_items.filter(F.col("good_id").isNotNull())
-        .select("ord_id", "good_id")
-        .join(orders.select("ord_id", "cust_id").filter(F.col("cust_id").isNotNull()), "ord_id")
-        .groupBy("cust_id", "good_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+def segment_item_count(
+    segments: DataFrame,
+    orders: DataFrame,
+    order_items: DataFrame,
+    purchases: DataFrame | None = None,
+) -> DataFrame:
+    """``(groups, good_id, group_buy_count)``: order lines per segment and good.
+
+    ``purchases`` (lines per customer and good, as computed for the features)
+    is reused when given, instead of joining the order lines again.
+    """
+    if purchases is not None:
+        per_customer = purchases.select("cust_id", "good_id", "lines")
+    else:
+        per_customer = (
+            order_items.filter(F.col("good_id").isNotNull())
+            .select("ord_id", "good_id")
+            .join(orders.select("ord_id", "cust_id").filter(F.col("cust_id").isNotNull()), "ord_id")
+            .groupBy("cust_id", "good_id")
+            .agg(F.count(F.lit(1)).alias("lines"))
+        )
     return (
         per_customer.join(segments.select("cust_id", "groups"), "cust_id")
         .groupBy("groups", "good_id")

@@ -45,7 +45,12 @@ def hot_recall(shop: Shop, warehouse: str, n: int = pop.HOT_LIST_SIZE) -> DataFr
     return wh.read_table(shop.spark, warehouse, wh.HOT_TABLE)
 
 
-def scaled_features(shop: Shop, catalogue: DataFrame | None = None, as_of=fe.DEFAULT_AS_OF) -> DataFrame:
+def scaled_features(
+    shop: Shop,
+    catalogue: DataFrame | None = None,
+    as_of=fe.DEFAULT_AS_OF,
+    purchases: DataFrame | None = None,
+) -> DataFrame:
     """``(cust_id, feature)``: the 17 rescaled features of each active customer.
 
     The raw features are checkpointed (one small row per customer): both the
@@ -53,7 +58,7 @@ def scaled_features(shop: Shop, catalogue: DataFrame | None = None, as_of=fe.DEF
     joins over orders and order lines.
     """
     goods = catalogue if catalogue is not None else shop.goods()
-    raw = fe.raw_customer_features(shop.customs(), shop.orders(), shop.order_items(), goods, as_of)
+    raw = fe.raw_customer_features(shop.customs(), shop.orders(), shop.order_items(), goods, as_of, purchases)
     return fe.minmax_scale(fe.assemble_features(raw.checkpoint(eager=True)))
 
 
@@ -62,12 +67,14 @@ def segment_lists(
     segments: DataFrame,
     n: int = seg.SEGMENT_LIST_SIZE,
     max_groups: int | None = None,
+    purchases: DataFrame | None = None,
 ) -> DataFrame:
     """``(groups, cust_id, good_id, group_buy_count, rank)`` for given segments.
 
-    ``max_groups`` is the number of segments when it is known in advance.
+    ``max_groups`` is the number of segments when it is known in advance;
+    ``purchases`` are reused lines per customer and good, if already computed.
     """
-    counts = seg.segment_item_count(segments, shop.orders(), shop.order_items())
+    counts = seg.segment_item_count(segments, shop.orders(), shop.order_items(), purchases)
     return seg.segment_fanout(segments, seg.segment_top_items(counts, n), max_groups=max_groups, n=n)
 
 
@@ -79,9 +86,15 @@ def segment_candidates(
     seed: int = seg.DEFAULT_SEED,
     as_of: dt.date | str | None = fe.DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Fits k segments on the scaled features and fans out their top-n goods."""
-    segments = seg.kmeans_segments(scaled_features(shop, catalogue, as_of), k=k, seed=seed)
-    return segment_lists(shop, segments, n, max_groups=k)
+    """Fits k segments on the scaled features and fans out their top-n goods.
+
+    Order lines are joined with their orders once: the per-(customer, good)
+    purchases feed both the spend feature and the segment lists.
+    """
+    goods = catalogue if catalogue is not None else shop.goods()
+    purchases = fe.customer_good_purchases(shop.orders(), shop.order_items(), goods).checkpoint(eager=True)
+    segments = seg.kmeans_segments(scaled_features(shop, catalogue, as_of, purchases), k=k, seed=seed)
+    return segment_lists(shop, segments, n, max_groups=k, purchases=purchases)
 
 
 def segment_recall(

@@ -28,3 +28,35 @@ def test_query_matches_sql(spark, small_dir, sql_file):
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, sql_file):
     # Tables with nulls, repeated rows and repeated keys.
     check(spark, sql_file.stem, odd_dir)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_shared_purchases_give_the_same_features_and_counts(spark, folder_name):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators import catalogue as cat
+    from shelfwise.operators import features as fe
+    from shelfwise.operators import segments as seg
+    from shelfwise.sources.shop import ParquetShop
+    from tests.conftest import DATA_DIR
+
+    folder = f"{DATA_DIR}/{folder_name}"
+    if not os.path.isdir(folder):
+        pytest.skip("no such table folder")
+    s = ParquetShop(spark, folder)
+    purchases = fe.customer_good_purchases(s.orders(), s.order_items(), s.goods())
+    raw = fe.raw_customer_features(s.customs(), s.orders(), s.order_items(), s.goods(), purchases=purchases)
+    cols, expected = duckdb_result((SQL_DIR / "raw_customer_features.sql").read_text(), folder)
+    assert raw.columns == cols
+    problem = diff([tuple(r) for r in raw.collect()], expected)
+    assert not problem, problem
+    spend = fe.spend_from_purchases(purchases)
+    cols, expected = duckdb_result((SQL_DIR / "customer_spend.sql").read_text(), folder)
+    problem = diff([tuple(r) for r in spend.collect()], expected)
+    assert not problem, problem
+    segments = cat.active_customers(s.customs()).select("cust_id", F.pmod("cust_id", F.lit(7)).cast("int").alias("groups"))
+    shared = seg.segment_item_count(segments, s.orders(), s.order_items(), purchases)
+    direct = seg.segment_item_count(segments, s.orders(), s.order_items())
+    assert sorted(tuple(r) for r in shared.collect()) == sorted(tuple(r) for r in direct.collect())
