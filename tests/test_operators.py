@@ -113,3 +113,15 @@ def test_group_row_number_matches_partitioned_window(spark):
     expected = df.select("*", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("rn"))
     got = group_row_number(df, ["g"], order, name="rn")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_flatten_recommendations_positions_and_empty_lists(spark):
+    from shelfwise.operators.factorization import flatten_recommendations
+
+    lists = spark.createDataFrame(
+        [(1, [(7, 2.5), (3, 1.0)]), (2, []), (3, [(9, 0.5)])],
+        "uid int, recs array<struct<gid:int, score:float>>",
+    )
+    got = sorted(tuple(r) for r in flatten_recommendations(lists).collect())
+    assert got == [(1, 3, 1.0, 2), (1, 7, 2.5, 1), (3, 9, 0.5, 1)]
+    assert flatten_recommendations(lists).dtypes == [("uid", "int"), ("gid", "int"), ("score", "double"), ("rank", "int")]
