@@ -74,3 +74,28 @@ def test_jdbc_shop_feeds_a_job(spark, scratch):
 
 def test_parquet_shop_reads_snapshot(spark, small_dir):
     assert ParquetShop(spark, small_dir).goods().filter(F.col("good_id").isNull()).count() == 0
+
+
+def test_recall_run_from_the_shop_database(spark, small_dir, scratch):
+    from shelfwise.plans.schedule import recall_run
+    from shelfwise.sources.shop import ParquetShop
+
+    url = derby_url(spark, scratch)
+    snap = ParquetShop(spark, small_dir)
+    for name in ("customs", "goods", "shop_orders", "order_items"):
+        jdbc.jdbc_sink(snap.table(name), url, name, DERBY)
+    logs = f"{scratch}/logs"
+    os.makedirs(logs)
+    for row in snap.table("action_log").select("log_file").distinct().collect():
+        lines = [r.line for r in snap.table("action_log").filter(F.col("log_file") == row.log_file).collect()]
+        with open(f"{logs}/{row.log_file}", "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    db = JdbcShop(spark, url, dict(DERBY, preferTimestampNTZ="true"), num_partitions=3, log_path=f"{logs}/*.log")
+    from_db = {r.output_table: r.row_count for r in recall_run(db, f"{scratch}/wh_db", f"{scratch}/ck").collect()}
+    from_files = {r.output_table: r.row_count for r in recall_run(snap, f"{scratch}/wh_pq", f"{scratch}/ck").collect()}
+    assert from_db[wh.HOT_TABLE] == from_files[wh.HOT_TABLE]
+    assert from_db[wh.CATALOGUE_TABLE] == from_files[wh.CATALOGUE_TABLE]
+    assert from_db[wh.ALS_TABLE] == from_files[wh.ALS_TABLE]
+    hot_db = wh.read_table(spark, f"{scratch}/wh_db", wh.HOT_TABLE)
+    hot_pq = wh.read_table(spark, f"{scratch}/wh_pq", wh.HOT_TABLE)
+    assert rows(hot_db) == rows(hot_pq)
