@@ -125,3 +125,12 @@ def test_flatten_recommendations_positions_and_empty_lists(spark):
     got = sorted(tuple(r) for r in flatten_recommendations(lists).collect())
     assert got == [(1, 3, 1.0, 2), (1, 7, 2.5, 1), (3, 9, 0.5, 1)]
     assert flatten_recommendations(lists).dtypes == [("uid", "int"), ("gid", "int"), ("score", "double"), ("rank", "int")]
+
+
+def test_action_weights_and_default_are_parameters(spark):
+    _, _, _, _, log = tables(spark)
+    weights = {"BUY": 5, "BROWSE": 1}
+    got = {r.act: r.weight for r in ia.action_weights(log, weights=weights, default=0).collect()}
+    assert got == {"BROWSE": 1, "BUYCAR": 0, "BUY": 5, "COLLECT": 0, "browse": 0}
+    scores = {(r.cust_id, r.good_id): r.score for r in ia.interaction_score(log, weights, 0).collect()}
+    assert scores[(1, 1)] == 1 + 0 + 5 and scores[(9, 1)] == 1
