@@ -150,3 +150,9 @@ def test_segment_lists_equal_sql_given_fitted_segments(spark, small_dir, feature
     assert got.columns == cols
     problem = diff([tuple(r) for r in got.collect()], expected)
     assert not problem, problem
+
+
+def test_kmeans_reruns_agree(features):
+    first = sorted(tuple(r) for r in seg.kmeans_segments(features, k=6).collect())
+    again = sorted(tuple(r) for r in seg.kmeans_segments(features, k=6).collect())
+    assert first == again
