@@ -131,3 +131,15 @@ def test_ingest_service_can_be_started_and_stopped(spark, scratch):
     finally:
         query.stop()
     assert ingest.read_ingested(spark, table).count() == 3
+
+
+def test_score_service_can_be_started_and_stopped(spark, scratch):
+    src, store, ckpt = f"{scratch}/in", f"{scratch}/scores", f"{scratch}/ckpt"
+    write(src, sorted(FILES))
+    query = scores.start_stream_scores(spark, src, store, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = interaction_score(read_log_lines(spark, f"{src}/*.log"))
+    assert rows(scores.read_scores(spark, store)) == rows(expected)
