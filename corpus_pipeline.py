@@ -41,7 +41,7 @@ def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     path = fresh_dir(spark, "training_tokens")
     order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     tokenfiles.write_token_files(docs, path, tokenizer_file(), order_by=order)
-    return token_digest(tokenfiles.read_token_files(spark, path))
+    return token_digest(spark, path)
 
 
 STAGES = [

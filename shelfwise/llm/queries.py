@@ -25,17 +25,18 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
-def token_digest(path_docs: DataFrame) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` of documents read from a token file."""
+def token_digest(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of the documents in a token file, from the ids read back."""
     n_tokens = F.shiftright(F.octet_length("ids"), 2).cast("long")
-    return path_docs.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    read = tokenfiles.read_token_files(spark, path).withColumns({"n_tokens": n_tokens, "ids_crc32": F.crc32("ids")}).drop("ids")
+    return tokenfiles.add_starts(read, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token file and check what comes back from it."""
     path = fresh_dir(spark, "token_files")
     tokenfiles.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file())
-    return token_digest(tokenfiles.read_token_files(spark, path))
+    return token_digest(spark, path)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

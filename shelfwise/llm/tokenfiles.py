@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -38,19 +39,19 @@ class TextEncoder:
     """Token ids of whole texts, remembering the ids of words met before.
 
     Byte-level vocabularies never join text across a single space or line feed between
-    other signs, so words can be encoded on their own.  A text with other or repeated white
-    space goes to the tokenizer as a whole.
+    other signs, nor a letter with a stop or comma, so words can be encoded on their own.  A text
+    with other or repeated white space goes to the tokenizer as a whole.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
-        self._words = re.compile(r" ?[^ \n]+|\n| ").findall
+        self._words = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,!?;: \n]|$)| ?[^ \n]+|\n| ").findall
         self._uneven = re.compile(r"\s\s|[^\S \n]").search
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint16).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("H", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -116,10 +117,11 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a token file: ``doc_id, start, ids``.
+    """The documents of a token file: ``doc_id, part, segment, offset, ids``.
 
-    ``ids`` are the document's ids as little-endian unsigned 32-bit integers, its end id
-    included; ``start`` counts the ids of all documents before it.  A damaged block is an error.
+    ``ids`` are the document's ids as little-endian unsigned 32-bit integers, its end id included.
+    The next two columns say in which segment it lies, and ``offset`` counts the ids before it there;
+    :func:`add_starts` turns them into places in the whole file.  A damaged block is an error.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +140,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     segments = spark.read.schema(_SEGMENT).parquet(path)
+    return segments.mapInArrow(run, "part int, segment int, doc_id long, offset long, ids binary")
+
+
+def add_starts(documents: DataFrame, path: str) -> DataFrame:
+    """``documents`` of a token file with ``start``, the number of ids before it in the file, for its place in a segment.
+
+    Columns are shuffled here, so ``ids`` are better used or dropped before.
+    """
+    segments = documents.sparkSession.read.schema(_SEGMENT).parquet(path)
     before = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)  # a row per eight million ids
-    firsts = segments.select("part", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first"))
-    documents = segments.mapInArrow(run, "part int, segment int, doc_id long, offset long, ids binary")
-    return documents.join(firsts, ["part", "segment"]).select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "ids")
+    firsts = segments.select("part", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("_first"))
+    placed = documents.join(firsts, ["part", "segment"]).withColumn("start", F.col("_first") + F.col("offset"))
+    return placed.drop("part", "segment", "offset", "_first")
