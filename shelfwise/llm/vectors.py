@@ -52,7 +52,7 @@ def _window_links(nodes: DataFrame, passes: int, window: int, cosine: float, see
 
     The order of all passes is cut into chunks of equal length, each with the ``window`` rows before it.
     """
-    at = global_row_number(_projected(nodes, passes, seed), ["pass", "kind", "hashes", "node"], name="at").withColumn("at", F.col("at").cast("long"))
+    at = global_row_number(_projected(nodes, passes, seed), ["pass", "kind", "hashes", "node"], name="at", number_type="bigint")
     chunk, ahead = (F.floor((F.col("at") + more) / _CHUNK).cast("long") for more in (0, window))
     placed = at.select("pass", "at", F.col("node").alias("_node"), F.explode(F.array_distinct(F.array(chunk, ahead))).alias("chunk"))
     rows = placed.join(nodes, F.col("node") == F.col("_node")).select("chunk", "at", "pass", "kind", "node", "vector")
