@@ -22,8 +22,9 @@ ALS_CHECKPOINT_INTERVAL = 2
 ALS_LIST_SIZE = 30
 DEFAULT_SEED = 20200630
 TRAIN_FRACTION = 0.8
-# Ratings per item block: item blocks grow with the data, not with the cluster.
-RATINGS_PER_ITEM_BLOCK = 5_000_000
+# MLlib draws its starting factors block by block, so these numbers are part of the model.
+ALS_USER_BLOCKS = 16
+ALS_ITEM_BLOCKS = 4
 
 
 def als_fit(
@@ -34,18 +35,18 @@ def als_fit(
     checkpoint_interval: int = ALS_CHECKPOINT_INTERVAL,
     seed: int = DEFAULT_SEED,
     checkpoint_dir: str | None = None,
-    num_blocks: int | None = None,
-    num_item_blocks: int | None = None,
+    num_blocks: int = ALS_USER_BLOCKS,
+    num_item_blocks: int = ALS_ITEM_BLOCKS,
 ) -> ALSModel:
     """Fits explicit-feedback ALS to ``(uid, gid, score)`` ratings.
 
     ``checkpoint_dir`` (if given) becomes the context's checkpoint folder;
     otherwise the session's folder is used.  User factors are split into
-    ``num_blocks`` blocks, by default one per core of the cluster.  Item
-    factors get one block per few million ratings (at least two, at most one
-    per core): the item side is far smaller than the user side, and the top-n
-    step later shuffles one partial list per user and item block, so fewer,
-    fuller item blocks keep that shuffle small.
+    ``num_blocks`` blocks and item factors into ``num_item_blocks``.  Both change
+    the fitted factors, so they depend neither on the cluster nor on the data; raise
+    ``num_blocks`` for a shop whose users do not fit into memory in so few parts.
+    The top-n step shuffles a partial list per user and item block, so few item
+    blocks keep that shuffle small.
     """
     spark = ratings.sparkSession
     if checkpoint_dir:
@@ -65,12 +66,7 @@ def als_fit(
         ratingCol="score",
         coldStartStrategy="drop",
     )
-    cores = spark.sparkContext.defaultParallelism
-    user_blocks = num_blocks or cores
-    item_blocks = num_item_blocks or num_blocks
-    if not item_blocks:
-        item_blocks = min(cores, max(2, -(-ratings.count() // RATINGS_PER_ITEM_BLOCK)))
-    als = als.setNumUserBlocks(user_blocks).setNumItemBlocks(item_blocks)
+    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_item_blocks)
     return als.fit(ratings.select("uid", "gid", F.col("score").cast("float").alias("score")))
 
 
@@ -84,16 +80,28 @@ def factor_table(model: ALSModel) -> DataFrame:
 def als_top_items(model: ALSModel, n: int = ALS_LIST_SIZE) -> DataFrame:
     """``(uid, gid, score, rank)``: each user's n best-scored items, rank 1..n.
 
-    Rank follows score descending, ties by smaller ``gid``.
+    Rank follows score descending, ties by smaller ``gid``, also at the cut: MLlib
+    picks any of the items that tie for the last place, so users with such a tie are
+    asked for more items until their list reaches below it.
     """
-    recs = model.recommendForAllUsers(n)
+    ensure_checkpoint_dir(model.userFactors.sparkSession)
+    items = model.itemFactors.count()
+    score = F.col("recommendations")["rating"]
+    tied = (F.size("recommendations") > n) & (score[n - 1] == score[F.size("recommendations") - 1])
+    recs = model.recommendForAllUsers(n + 1).withColumn("tied", tied).checkpoint()
+    settled, asked = recs.where(~F.col("tied")).drop("tied"), n + 1
+    while asked < items and recs.where("tied").limit(1).count():
+        asked = min(items, 2 * asked)
+        recs = model.recommendForUserSubset(recs.where("tied").select("uid"), asked).withColumn("tied", tied).checkpoint()
+        settled = settled.unionByName(recs.where(~F.col("tied")).drop("tied"))
+    recs = settled.unionByName(recs.where("tied").drop("tied"))  # lists of all items, if any
     ordered = F.sort_array(
         F.transform(
             "recommendations",
             lambda r: F.struct((-r["rating"]).alias("neg"), r["gid"].alias("gid"), r["rating"].alias("score")),
         )
     )
-    lists = recs.select("uid", ordered.alias("recs"))
+    lists = recs.select("uid", F.slice(ordered, 1, n).alias("recs"))
     return lists.select("uid", F.posexplode("recs").alias("pos", "r")).select(
         "uid", F.col("r.gid").alias("gid"), F.col("r.score").alias("score"), (F.col("pos") + 1).alias("rank")
     )

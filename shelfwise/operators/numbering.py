@@ -25,9 +25,12 @@ def global_row_number(
     order_by: Sequence[Column | str],
     name: str = "rn",
     num_partitions: int | None = None,
+    number_type: str = "int",
 ) -> DataFrame:
     """``df`` plus ``name``: the 1-based position in ``order_by`` order, no gaps.
 
+    ``number_type`` is "int" or "bigint"; more rows than it can number are an error.
+
     ``order_by`` must be a total order on the rows (add a unique tie-break key)
     for the numbers to be reproducible.
     """
@@ -45,16 +48,16 @@ def global_row_number(
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     counts = dict(tagged.groupBy(part.alias("p")).count().collect())
     if not counts:
-        return tagged.select(*cols, F.lit(None).cast("int").alias(name))
+        return tagged.select(*cols, F.lit(None).cast(number_type).alias(name))
     offsets, running = [], 0
     for p in range(max(counts) + 1):
         offsets.append(running)
         running += counts.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), (part + 1).cast("int"))
     number = offset + local + 1
-    if running < 2**31:
-        number = number.cast("int")
-    return tagged.select(*cols, number.alias(name))
+    if number_type == "int" and running >= 2**31:
+        raise OverflowError(f"{running} rows cannot be numbered in an int column; ask for bigint")
+    return tagged.select(*cols, number.cast(number_type).alias(name))
 
 
 def group_row_number(
@@ -70,7 +73,7 @@ def group_row_number(
     holding a large share of all rows is spread over many range partitions.
     """
     keyed = [F.col(c).asc() for c in group_cols] + list(order_by)
-    numbered = global_row_number(df, keyed, name="_g")
+    numbered = global_row_number(df, keyed, name="_g", number_type="bigint")
     keys = [f"_k{i}" for i in range(len(group_cols))]
     starts = numbered.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(
         F.min("_g").alias("_start")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +24,17 @@ SEGMENT_LIST_SIZE = 30
 KMEANS_MAX_ITER = 20
 KMEANS_TOL = 1e-4
 DEFAULT_SEED = 20200630
+# The seeded start draws from each partition, so this number is part of the model.
+FIT_PARTITIONS = 16
 # Largest segment-list table that is broadcast to the members.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def _features_for_fit(features: DataFrame, feature_col: str, num_partitions: int | None) -> DataFrame:
-    """Vectors in a fixed partitioning and order, so a seeded fit is repeatable."""
-    spark = features.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _features_for_fit(features: DataFrame, feature_col: str, num_partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Vectors in a fixed partitioning and order, so a seeded fit is repeatable on any cluster."""
     return (
         features.select("cust_id", array_to_vector(F.col(feature_col)).alias("features"))
-        .repartition(n, "cust_id")
+        .repartition(num_partitions, "cust_id")
         .sortWithinPartitions("cust_id")
     )
 
@@ -46,7 +46,7 @@ def kmeans_model(
     feature_col: str = "feature",
     max_iter: int = KMEANS_MAX_ITER,
     tol: float = KMEANS_TOL,
-    num_partitions: int | None = None,
+    num_partitions: int = FIT_PARTITIONS,
     prepared: DataFrame | None = None,
 ):
     """Fits Euclidean K-Means (k-means|| start) on the feature arrays."""
@@ -68,7 +68,7 @@ def kmeans_segments(
     The fitted input is checkpointed first: the fit passes over it about
     twenty times, and the assignment pass reads the same rows.
     """
-    data = _features_for_fit(features, feature_col, None).checkpoint(eager=True)
+    data = _features_for_fit(features, feature_col).checkpoint(eager=True)
     model = kmeans_model(features, k, seed, feature_col, max_iter, tol, prepared=data)
     return model.transform(data).select("cust_id", F.col("groups").cast("int").alias("groups"))
 
@@ -82,17 +82,21 @@ def kmeans_elbow(
     tol: float = KMEANS_TOL,
     parallelism: int = 4,
 ) -> DataFrame:
-    """``(k, cost)``: within-segment sum of squared distances for each k.
+    """``(k, cost)``: sum of squared distances to the nearest fitted centre for each k.
 
     The input is checkpointed once and shared by all fits; fits run a few at a
     time so that small per-iteration jobs overlap.
     """
     spark = features.sparkSession
-    data = _features_for_fit(features, feature_col, None).checkpoint(eager=True)
+    data = _features_for_fit(features, feature_col).checkpoint(eager=True)
 
     def cost(k: int) -> tuple[int, float]:
         model = kmeans_model(features, k, seed, feature_col, max_iter, tol, prepared=data)
-        return int(k), float(model.summary.trainingCost)
+        # The training cost that MLlib reports dates from before the last move of the centres.
+        centres = F.array(*[F.array(*map(F.lit, map(float, c))) for c in model.clusterCenters()])
+        apart = F.zip_with(vector_to_array("features"), centres[F.col("groups")], lambda x, c: (x - c) * (x - c))
+        squares = F.aggregate(apart, F.lit(0.0), lambda total, x: total + x)
+        return int(k), float(model.transform(data).agg(F.sum(squares)).first()[0])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(cost, list(ks)))

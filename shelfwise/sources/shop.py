@@ -55,17 +55,8 @@ class ParquetShop(Shop):
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def action_log(self) -> DataFrame:
-        """Click-log lines, spread over all cores when the file has few row groups.
-
-        Parsing the log is the CPU-heavy step of the scoring jobs.  A log stored
-        in fewer splits than the cluster has cores is redistributed round-robin
-        first; a large log already arrives in many splits and is left alone.
-        """
-        lines = self.table("action_log")
-        cores = self.spark.sparkContext.defaultParallelism
-        if lines.rdd.getNumPartitions() < cores:
-            lines = lines.repartition(cores)
-        return lines
+        """Click-log lines, in as many parts as the files allow."""
+        return self.table("action_log")
 
 
 class JdbcShop(Shop):

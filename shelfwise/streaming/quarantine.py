@@ -64,9 +64,15 @@ def quarantine_log(lines: DataFrame, out_dir: str) -> DataFrame:
     return read_quarantine(lines.sparkSession, out_dir)
 
 
+_STORED = (
+    "log_file string, line string, act string, act_time string, cust_id bigint, good_id bigint, browse string, reason string, outcome string"
+)
+
+
 def read_quarantine(spark, out_dir: str) -> DataFrame:
+    """Lines set aside, with their reasons; none for a log without lines."""
     return (
-        spark.read.parquet(out_dir)
+        spark.read.schema(_STORED).parquet(out_dir)
         .filter(F.col("outcome") == QUARANTINE)
         .select("log_file", "line", "reason")
     )
@@ -74,7 +80,7 @@ def read_quarantine(spark, out_dir: str) -> DataFrame:
 
 def read_parsed(spark, out_dir: str) -> DataFrame:
     return (
-        spark.read.parquet(out_dir)
+        spark.read.schema(_STORED).parquet(out_dir)
         .filter(F.col("outcome") == PARSED)
         .select("log_file", *LOG_FIELDS)
     )

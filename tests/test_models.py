@@ -156,3 +156,44 @@ def test_kmeans_reruns_agree(features):
     first = sorted(tuple(r) for r in seg.kmeans_segments(features, k=6).collect())
     again = sorted(tuple(r) for r in seg.kmeans_segments(features, k=6).collect())
     assert first == again
+
+
+def test_equal_goods_are_recommended_by_smallest_id(spark):
+    from shelfwise.operators import factorization as fac
+
+    goods = 60  # made up: every customer rates every good alike, so all predicted scores tie
+    ratings = spark.range(8 * goods).selectExpr(f"cast(id div {goods} + 1 as int) uid", f"cast(id % {goods} + 1 as int) gid", "2.0 score")
+    model = fac.als_fit(ratings, rank=1, max_iter=3)
+    top = fac.als_top_items(model, 5).toPandas()
+    scores = model.transform(spark.range(1, goods + 1).selectExpr("1 uid", "cast(id as int) gid")).toPandas()
+    best = scores.sort_values(["prediction", "gid"], ascending=[False, True]).gid.head(5).tolist()
+    assert top[top.uid == 1].sort_values("rank").gid.tolist() == best
+
+
+def test_models_do_not_depend_on_session_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators import segments as seg
+
+    people = spark.range(400).select(F.col("id").alias("cust_id"), F.array(F.rand(1), F.rand(2)).alias("feature")).checkpoint()
+    before, results = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(map(tuple, seg.kmeans_segments(people, k=5).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+
+
+def test_elbow_cost_is_the_distance_to_the_fitted_centres(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators import segments as seg
+
+    people = spark.range(300).select(F.col("id").alias("cust_id"), F.array(F.rand(3), F.rand(4)).alias("feature")).checkpoint()
+    cost = seg.kmeans_elbow(people, ks=[4]).first()["cost"]
+    centres = np.array(seg.kmeans_model(people, k=4).clusterCenters())
+    points = np.array([r["feature"] for r in people.collect()])
+    assert np.isclose(cost, ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())

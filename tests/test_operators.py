@@ -134,3 +134,18 @@ def test_action_weights_and_default_are_parameters(spark):
     assert got == {"BROWSE": 1, "BUYCAR": 0, "BUY": 5, "COLLECT": 0, "browse": 0}
     scores = {(r.cust_id, r.good_id): r.score for r in ia.interaction_score(log, weights, 0).collect()}
     assert scores[(1, 1)] == 1 + 0 + 5 and scores[(9, 1)] == 1
+
+
+def test_hot_list_of_any_length_reaches_every_customer(spark):
+    customers = spark.range(3).selectExpr("id as cust_id")
+    top = spark.range(1, 20_001).selectExpr("id as good_id", "cast(id as int) as rank")
+    assert pop.hot_fanout(customers, top).count() == 60_000
+
+
+def test_quarantine_of_an_empty_log(spark, scratch):
+    from shelfwise.streaming.quarantine import quarantine_log
+
+    empty = spark.createDataFrame([], "log_file string, line string")
+    found = quarantine_log(empty, f"{scratch}/log")
+    assert found.columns == ["log_file", "line", "reason"]
+    assert found.count() == 0
