@@ -77,7 +77,8 @@ def plan_mix(
     A document's ``size`` is its number of words.  Every document of a source is taken as often
     as its target holds the whole source; a random choice, fixed by hashes, fills the rest: each
     of ``rounds`` passes takes documents in turn until the next does not fit, and the next pass
-    fills the gap with shorter ones.  The copies taken lie end to end in the source's
+    fills the gap with shorter ones; the last pass also takes a document that ends nearer to the target
+    than the one before.  The copies taken lie end to end in the source's
     demand; the source's schedule turns a place there into a training time from 0 to 1.
     ``positions`` has the time of each copy.
 
@@ -93,11 +94,12 @@ def plan_mix(
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
     rows = rows.join(numbered, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source").withColumn("copies", whole.cast("int"))
     rows = rows.withColumn("more", F.lit(False)).checkpoint()
-    for _ in range(rounds):
+    for k in range(rounds):
+        reach = 2 if k == rounds - 1 else 1
         taken = F.sum(F.col("size") * (F.col("copies") + F.col("more").cast("int")))
         gaps = rows.groupBy("source_no").agg((F.first("target") - taken).alias("gap"))
-        open_rows = rows.join(gaps, "source_no").where(~F.col("more") & F.col("size").between(1, F.col("gap")) & (F.col("copies") < most))
-        chosen = _laid_out(open_rows, ["source_no"]).where(F.col("start") + F.col("size") <= F.col("gap"))
+        open_rows = rows.join(gaps, "source_no").where(~F.col("more") & F.col("size").between(1, F.col("gap") * reach) & (F.col("copies") < most))
+        chosen = _laid_out(open_rows, ["source_no"]).where(F.col("start") + F.col("size") / reach <= F.col("gap"))
         chosen = chosen.select("doc_id", F.lit(True).alias("_chosen"))
         rows = rows.join(chosen, "doc_id", "left").withColumn("more", F.col("more") | F.col("_chosen").isNotNull()).drop("_chosen").checkpoint()
     rows = rows.withColumn("copies", F.when(F.col("size") > 0, F.col("copies") + F.col("more").cast("int")).otherwise(0)).drop("more")

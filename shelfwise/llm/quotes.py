@@ -35,7 +35,7 @@ def quote_levels(text: str | None) -> list[tuple[int, str]]:
     return lines
 
 
-def passage_keys(lines: list[tuple[int, str]], level: int) -> dict[int, int]:
+def passage_keys(lines: list[tuple[int, str]], level: int) -> set[tuple[int, int]]:
     """Hashes of what is said at a quote level, each with its kind of match.
 
     That is all of it together with what it quotes in turn, all of it, and each of its paragraphs.
@@ -52,8 +52,8 @@ def passage_keys(lines: list[tuple[int, str]], level: int) -> dict[int, int]:
         if at == level:
             paragraphs[-1] += text + "\n"
         last = at
-    keys = {key(p): _PARAGRAPH for p in paragraphs if p.strip()}
-    return keys | {key(whole): _WHOLE, key(whole, below): _WITH_CONTEXT} if whole.strip() else keys
+    keys = {(key(p), _PARAGRAPH) for p in paragraphs if p.strip()}
+    return keys | {(key(whole), _WHOLE), (key(whole, below), _WITH_CONTEXT)} if whole.strip() else keys
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +64,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = quote_levels(text)
             own.append("\n".join(line for level, line in lines if level == 0).strip())
             for keys, level in ((says, 0), (quotes, 1)):
-                keys.append([{"key": k, "kind": kind} for k, kind in passage_keys(lines, level).items()])
+                keys.append([{"key": k, "kind": kind} for k, kind in sorted(passage_keys(lines, level))])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.string()), pa.array(says, pair), pa.array(quotes, pair)], ["message_id", "text", "says", "quotes"])
 
 
