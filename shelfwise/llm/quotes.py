@@ -99,12 +99,13 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     parents = found.groupBy(F.col("place.message_id").alias("_id")).agg(best["source"]["message_id"].alias("parent_id"))
 
     linked = read.join(parents, F.col("message_id") == F.col("_id"), "left").select("message_id", "sent", "text", "parent_id").checkpoint()
-    above = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth")).checkpoint()
-    while True:  # each round doubles how far up a message sees; parents are earlier, so there are no circles
-        jump = above.select(F.col("message_id").alias("_id"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
-        above = above.join(jump, F.col("top") == F.col("_id")).select("message_id", F.col("_top").alias("top"), (F.col("depth") + F.col("_depth")).alias("depth"), (F.col("_depth") > 0).alias("moved")).checkpoint()
-        if not above.where("moved").limit(1).count():
-            break
+    up = F.col("parent_id").isNotNull()
+    above = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), up.cast("int").alias("depth"), up.alias("open")).checkpoint()
+    while above.where("open").limit(1).count():  # each round doubles how far up a message sees; parents are earlier, so there are no circles
+        jump = above.select(*(F.col(c).alias(f"_{c}") for c in above.columns))
+        moved = above.where("open").join(jump, F.col("top") == F.col("_message_id"))
+        moved = moved.select("message_id", F.col("_top").alias("top"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_open").alias("open"))
+        above = above.where("NOT open").unionByName(moved).checkpoint()
     threads = linked.join(above.select(F.col("message_id").alias("_id"), F.col("top").alias("thread_id"), "depth"), F.col("message_id") == F.col("_id")).drop("_id")
     placed = group_row_number(threads, ["thread_id"], [F.col("sent"), F.col("message_id")], name="position")
     return placed.select("message_id", "parent_id", "thread_id", "depth", "position", "text")
