@@ -38,7 +38,7 @@ _tokens = re.compile(r"[a-z0-9]+").findall
 FEATURES = (
     "content", "clutter", "content_above", "clutter_above", "depth", "chars", "links", "commas", "subtree_chars", "subtree_links",
     "subtree_density", "siblings", "sibling_chars", "place", "heading", "item",
-)
+)
 
 
 class Page(HTMLParser):
@@ -138,7 +138,7 @@ class Page(HTMLParser):
                 np.array([t[0] == "h" and t[1:].isdigit() for t in self.tags]), np.array([t in ("li", "td", "dd") for t in self.tags]),
             ],
             axis=1,
-        )
+        )
 
     def main_text(self, odds: np.ndarray) -> str:
         """The text of the blocks chosen by their log odds of being main text.

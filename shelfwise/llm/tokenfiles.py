@@ -30,7 +30,7 @@ _SEGMENT = (
 _SEGMENT_ARROW = pa.schema(
     [("part", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()), ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
      ("order0", pa.binary()), ("block_ids", pa.list_(pa.int64())), ("checksums", pa.list_(pa.int64())), ("codes", pa.list_(pa.binary()))]
-)
+)
 _REMEMBERED = 200_000
 _TEXTS_AT_ONCE = 256
 

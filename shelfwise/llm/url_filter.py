@@ -117,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, labelled: DataFr
     suffixes = known.groupBy("suffix").agg(F.count("*").alias("pages")).join(blocked, "suffix", "left").select(
         F.col("suffix").alias("_suffix"), F.log2(F.col("pages") + 1.0).alias("suffix_pages"),
         ((F.coalesce("blocked", F.lit(0)) + 5 * usual) / (F.coalesce("seen", F.lit(0)) + 5)).alias("suffix_blocked"),
-    )
+    )
     names = [*lexical_features(F.lit(""), F.lit(""), F.lit("")), "suffix_pages", "suffix_blocked"]
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
 

@@ -17,7 +17,7 @@ from shelfwise.llm.removal import without
 ODD = [
     (1, None, None), (2, "", "b"), (3, " \n\t ", "b"), (4, "one", "a"), (5, "Same text here, twice over.", "a"), (6, "Same text here, twice over.", None),
     (7, "?!", "c"), (8, "é 漢字  double  space\u00a0\r\n", "a"), (9, "word " * 3000, "b"),
-]
+]
 SCHEMA = "doc_id long, text string, source string"
 
 
@@ -141,7 +141,7 @@ def test_leaks_match_exact_containment(spark, odd):
     docs = [
         (1, "before " * 4000 + ", ".join(words[:30]).upper() + " after" * 900), (2, " ".join(words[:25])), (3, " ".join(words[:29])),
         (4, "x " + " ".join(words[30:38]) + "."), (5, "Short item!"), (6, "a short item"), (7, None),
-    ]
+    ]
     found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 5), (2, 1), (2, 5), (3, 1), (3, 5), (4, 2), (5, 3)}
     assert benchmark_leaks.find_leaks(odd, odd.select(F.col("doc_id").alias("item_id"), "text").limit(0)).count() == 0

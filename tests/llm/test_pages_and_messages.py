@@ -32,11 +32,11 @@ def test_threads_from_quotes(spark):
     mail = [
         (10, 1, "Shall we meet?\n\nBring the map."), (11, 2, "Yes, at noon.\n\nBob wrote:\n> Shall we meet?\n>\n> Bring the map."),
         (12, 3, "> Yes, at  NOON.\n>> Shall we meet?\nToo late for me."), (13, 4, "> Bring the map.\nWhich one?"), (14, 5, "> Unknown words\nHm."), (15, None, None), (16, 6, ""),
-    ]
+    ]
     rows = quotes.build_conversations(spark.createDataFrame(mail, "message_id long, sent_at long, text string")).collect()
     assert {r.message_id: (r.parent_id, r.thread_id, r.depth, r.position) for r in rows} == {
         10: (None, 10, 0, 1), 11: (10, 10, 1, 2), 12: (11, 10, 2, 3), 13: (10, 10, 1, 4), 14: (None, 14, 0, 1), 15: (None, 15, 0, 1), 16: (None, 16, 0, 1),
-    }
+    }
     assert {r.message_id: r.text for r in rows}[11] == "Yes, at noon."
 
 
@@ -44,13 +44,13 @@ def test_url_rules(spark):
     urls = [
         "https://A.Example.ORG/es/1?x=/en/", "http://example.org/en/12", "http://example.org/en/2#a", "http://notexample.com/de/", "http://com.net/de/1",
         "http://x.org", "no url /de/", None, "a://b.com/fr/?u=http://c.org/",
-    ]
+    ]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("rule", F.lit(1))
     got = [(r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages).orderBy("page_id").collect()]
     assert got[:4] == [
         ("a.example.org", "/es/1", "example.org/es/", "block"), ("example.org", "/en/12", "example.org/en/1", "block"),
         ("example.org", "/en/2", "org/", "allow"), ("notexample.com", "/de/", "com/de/", "block"),
-    ]
+    ]
     assert [g[:3] for g in got[4:]] == [("com.net", "/de/1", None), ("x.org", "", None), ("", "", None), ("", "", None), ("b.com", "/fr/", "com/fr/")]
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
