@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--jdbc-partitions", type=int, default=8)
         p.add_argument("--log-path", help="folder or glob of click-log files (with --jdbc-url)")
         p.add_argument("--warehouse", required=True)
+        p.add_argument("--as-of", help="date on which ages are computed, as yyyy-mm-dd (default: today)")
 
     p = sub.add_parser("recall-run", help="checks, catalogue, then hot, segment and ALS recall")
     shop_args(p)
@@ -78,13 +79,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     shop = _shop(spark, args)
     if args.command == "recall-run":
-        schedule.recall_run(shop, args.warehouse, args.checkpoints).show(truncate=False)
+        schedule.recall_run(shop, args.warehouse, args.checkpoints, as_of=args.as_of).show(truncate=False)
     elif args.command == "catalogue":
         recall.sellable_catalogue(shop, args.warehouse)
     elif args.command == "hot-recall":
         recall.hot_recall(shop, args.warehouse)
     elif args.command == "segment-recall":
-        recall.segment_recall(shop, args.warehouse, recall.sellable_catalogue(shop, args.warehouse))
+        recall.segment_recall(shop, args.warehouse, recall.sellable_catalogue(shop, args.warehouse), as_of=args.as_of)
     elif args.command == "als-recall":
         recall.als_recall(shop, args.warehouse, recall.sellable_catalogue(shop, args.warehouse))
     return 0

@@ -78,9 +78,21 @@ def factor_table(model: ALSModel) -> DataFrame:
 
 
 def als_top_items(model: ALSModel, n: int = ALS_LIST_SIZE) -> DataFrame:
-    """``(uid, gid, score, rank)``: each user's n best-scored items, rank 1..n.
+    """``(uid, gid, score, rank)``: each user's n best-scored items, rank 1..n."""
+    return unfold_lists(als_top_lists(model, n), "uid")
 
-    Rank follows score descending, ties by smaller ``gid``, also at the cut: MLlib
+
+def unfold_lists(lists: DataFrame, key: str) -> DataFrame:
+    """One row per entry of :func:`als_top_lists`, whose users are named by ``key``."""
+    return lists.select(key, F.posexplode("recs").alias("pos", "r")).select(
+        key, F.col("r.gid").alias("gid"), F.col("r.score").alias("score"), (F.col("pos") + 1).alias("rank")
+    )
+
+
+def als_top_lists(model: ALSModel, n: int = ALS_LIST_SIZE) -> DataFrame:
+    """``(uid, recs)``: each user's n best-scored items in order.
+
+    The order follows score descending, ties by smaller ``gid``, also at the cut: MLlib
     picks any of the items that tie for the last place, so users with such a tie are
     asked for more items until their list reaches below it.
     """
@@ -101,10 +113,7 @@ def als_top_items(model: ALSModel, n: int = ALS_LIST_SIZE) -> DataFrame:
             lambda r: F.struct((-r["rating"]).alias("neg"), r["gid"].alias("gid"), r["rating"].alias("score")),
         )
     )
-    lists = recs.select("uid", F.slice(ordered, 1, n).alias("recs"))
-    return lists.select("uid", F.posexplode("recs").alias("pos", "r")).select(
-        "uid", F.col("r.gid").alias("gid"), F.col("r.score").alias("score"), (F.col("pos") + 1).alias("rank")
-    )
+    return recs.select("uid", F.slice(ordered, 1, n).alias("recs"))
 
 
 def flatten_recommendations(

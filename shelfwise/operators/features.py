@@ -18,9 +18,6 @@ from shelfwise.functions.tiers import age_band, login_tier, membership_tier, poi
 from shelfwise.operators.catalogue import active_customers, catalogue_keys
 from shelfwise.operators.numbering import global_row_number
 
-# The date ages are computed on, unless the caller passes another.
-DEFAULT_AS_OF = dt.date(2020, 6, 30)
-
 # The 16 customer columns the feature job reads, in its order.
 PROFILE_COLUMNS = (
     "cust_id", "company", "province_id", "city_id", "district_id", "membership_level",
@@ -206,12 +203,12 @@ def raw_customer_features(
     orders: DataFrame,
     order_items: DataFrame,
     goods: DataFrame,
-    as_of: dt.date | str | Column | None = DEFAULT_AS_OF,
+    as_of: dt.date | str | Column | None = None,
     purchases: DataFrame | None = None,
 ) -> DataFrame:
     """The 17 features before rescaling, one row per active customer; nulls are 0.
 
-    ``purchases`` (from :func:`customer_good_purchases`) may be passed by a job
+    Ages are those on ``as_of`` (the current date if not given).  ``purchases`` (from :func:`customer_good_purchases`) may be passed by a job
     that also needs them elsewhere.
     """
     active = active_customers(customs).select(*PROFILE_COLUMNS)

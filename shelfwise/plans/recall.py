@@ -23,6 +23,7 @@ from shelfwise.operators import interactions as ia
 from shelfwise.operators import popularity as pop
 from shelfwise.operators import segments as seg
 from shelfwise.operators.catalogue import on_sale_filter
+from shelfwise.session import stored
 from shelfwise.sources import warehouse as wh
 from shelfwise.sources.shop import Shop
 
@@ -48,7 +49,7 @@ def hot_recall(shop: Shop, warehouse: str, n: int = pop.HOT_LIST_SIZE) -> DataFr
 def scaled_features(
     shop: Shop,
     catalogue: DataFrame | None = None,
-    as_of=fe.DEFAULT_AS_OF,
+    as_of: dt.date | str | None = None,
     purchases: DataFrame | None = None,
 ) -> DataFrame:
     """``(cust_id, feature)``: the 17 rescaled features of each active customer.
@@ -84,15 +85,18 @@ def segment_candidates(
     k: int = seg.SEGMENT_COUNT,
     n: int = seg.SEGMENT_LIST_SIZE,
     seed: int = seg.DEFAULT_SEED,
-    as_of: dt.date | str | None = fe.DEFAULT_AS_OF,
+    as_of: dt.date | str | None = None,
+    purchases: DataFrame | None = None,
 ) -> DataFrame:
     """Fits k segments on the scaled features and fans out their top-n goods.
 
     Order lines are joined with their orders once: the per-(customer, good)
-    purchases feed both the spend feature and the segment lists.
+    purchases feed both the spend feature and the segment lists.  Ages are those on
+    ``as_of``, the current date if not given.
     """
     goods = catalogue if catalogue is not None else shop.goods()
-    purchases = fe.customer_good_purchases(shop.orders(), shop.order_items(), goods).checkpoint(eager=True)
+    if purchases is None:
+        purchases = stored(fe.customer_good_purchases(shop.orders(), shop.order_items(), goods), "purchases")
     segments = seg.kmeans_segments(scaled_features(shop, catalogue, as_of, purchases), k=k, seed=seed)
     return segment_lists(shop, segments, n, max_groups=k, purchases=purchases)
 
@@ -104,7 +108,7 @@ def segment_recall(
     k: int = seg.SEGMENT_COUNT,
     n: int = seg.SEGMENT_LIST_SIZE,
     seed: int = seg.DEFAULT_SEED,
-    as_of: dt.date | str | None = fe.DEFAULT_AS_OF,
+    as_of: dt.date | str | None = None,
 ) -> DataFrame:
     """Stores :func:`segment_candidates` as ``dwd_kMeans``."""
     rows = segment_candidates(shop, catalogue, k, n, seed, as_of)
@@ -130,12 +134,24 @@ def als_candidates(
 ) -> DataFrame:
     """``(cust_id, good_id, rank, score)``: each rated customer's n best ALS goods."""
     ratings, uids, gids = ratings_and_ids(shop, catalogue)
-    ratings = ratings.checkpoint(eager=True)
+    return als_lists(ratings.checkpoint(eager=True), uids, gids, n, seed, checkpoint_dir)
+
+
+def als_lists(
+    ratings: DataFrame,
+    uids: DataFrame,
+    gids: DataFrame,
+    n: int = fz.ALS_LIST_SIZE,
+    seed: int = fz.DEFAULT_SEED,
+    checkpoint_dir: str | None = None,
+) -> DataFrame:
+    """:func:`als_candidates` from a rating matrix and its two dictionaries."""
     if ratings.isEmpty():
-        return shop.spark.createDataFrame([], "cust_id bigint, good_id bigint, rank int, score double")
-    model = fz.als_fit(ratings, seed=seed, checkpoint_dir=checkpoint_dir)
-    top = fz.als_top_items(model, n)
-    return ia.decode_ids(top, uids, gids).select(
+        return ratings.sparkSession.createDataFrame([], "cust_id bigint, good_id bigint, rank int, score double")
+    lists = fz.als_top_lists(fz.als_fit(ratings, seed=seed, checkpoint_dir=checkpoint_dir), n)
+    # A customer's key is restored once per list, before the list is unfolded.
+    top = fz.unfold_lists(lists.join(uids, "uid").select("cust_id", "recs"), "cust_id")
+    return top.join(gids, "gid").select(
         "cust_id", "good_id", F.col("rank").cast("int"), F.col("score").cast("double")
     )
 

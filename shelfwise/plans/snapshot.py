@@ -19,20 +19,28 @@ from shelfwise.functions.tiers import login_tier as login_tier_expr
 from shelfwise.functions.tiers import membership_tier as membership_tier_expr
 from shelfwise.functions.tiers import points_tier as points_tier_expr
 from shelfwise.operators import catalogue as cat
+from shelfwise.operators import evaluation as ev
 from shelfwise.operators import factorization as fz
 from shelfwise.operators import features as fe
 from shelfwise.operators import interactions as ia
 from shelfwise.operators import popularity as pop
+from shelfwise.operators import ranking as rk
 from shelfwise.operators import segments as seg
+from shelfwise.operators.baskets import also_bought as goods_bought_together
 from shelfwise.operators.validation import input_validation as validation_report
-from shelfwise.plans import recall
+from shelfwise.plans import ranking, recall
 from shelfwise.plans.schedule import recall_run as run_schedule
-from shelfwise.session import checkpoint_root, work_dir
+from shelfwise.session import checkpoint_root, stored, work_dir
 from shelfwise.sources import warehouse as wh
-from shelfwise.sources.shop import ParquetShop
+from shelfwise.sources.shop import ParquetShop, shop_before
 from shelfwise.streaming.quarantine import quarantine_log
 
 
+# The day of the snapshot, on which ages are computed, and the first day whose orders judge earlier recommendations.
+SNAPSHOT_DATE = dt.date(2020, 6, 30)
+SPLIT_DATE = dt.date(2020, 6, 16)
+
+
 def _shop(spark: SparkSession, shop_dir: str) -> ParquetShop:
     return ParquetShop(spark, shop_dir)
 
@@ -62,13 +70,13 @@ def login_tier(spark: SparkSession, shop_dir: str) -> DataFrame:
     return c.select("cust_id", "login_count", login_tier_expr("login_count").alias("logincount"))
 
 
-def age_from_id(spark: SparkSession, shop_dir: str, as_of=fe.DEFAULT_AS_OF) -> DataFrame:
+def age_from_id(spark: SparkSession, shop_dir: str, as_of=SNAPSHOT_DATE) -> DataFrame:
     """Age in completed years on ``as_of``, read from the identity number."""
     c = _customers(spark, shop_dir)
     return c.select("cust_id", "idno", age_on("idno", as_of).alias("age"))
 
 
-def age_band(spark: SparkSession, shop_dir: str, as_of=fe.DEFAULT_AS_OF) -> DataFrame:
+def age_band(spark: SparkSession, shop_dir: str, as_of=SNAPSHOT_DATE) -> DataFrame:
     """Age on ``as_of`` and its band 1..7."""
     c = _customers(spark, shop_dir).select("cust_id", age_on("idno", as_of).alias("age"))
     return c.select("cust_id", "age", age_band_expr("age").alias("age_band"))
@@ -150,13 +158,13 @@ def customer_purchase_stats(spark: SparkSession, shop_dir: str) -> DataFrame:
 # --- features and segments --------------------------------------------------
 
 
-def raw_customer_features(spark: SparkSession, shop_dir: str, as_of=fe.DEFAULT_AS_OF) -> DataFrame:
+def raw_customer_features(spark: SparkSession, shop_dir: str, as_of=SNAPSHOT_DATE) -> DataFrame:
     """The 17 features of each active customer before rescaling."""
     s = _shop(spark, shop_dir)
     return fe.raw_customer_features(s.customs(), s.orders(), s.order_items(), s.goods(), as_of)
 
 
-def customer_features(spark: SparkSession, shop_dir: str, as_of=fe.DEFAULT_AS_OF) -> DataFrame:
+def customer_features(spark: SparkSession, shop_dir: str, as_of=SNAPSHOT_DATE) -> DataFrame:
     """The 17 features of each active customer rescaled to [0, 1]."""
     raw = raw_customer_features(spark, shop_dir, as_of).checkpoint(eager=True)
     return fe.customer_features(raw)
@@ -175,17 +183,17 @@ def minmax_scale(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 def kmeans_segments(spark: SparkSession, shop_dir: str, k: int = seg.SEGMENT_COUNT) -> DataFrame:
     """Active customers split into k segments by K-Means on scaled features."""
-    return seg.kmeans_segments(recall.scaled_features(_shop(spark, shop_dir)), k=k)
+    return seg.kmeans_segments(recall.scaled_features(_shop(spark, shop_dir), as_of=SNAPSHOT_DATE), k=k)
 
 
 def kmeans_elbow(spark: SparkSession, shop_dir: str, ks=range(2, seg.SEGMENT_COUNT + 1)) -> DataFrame:
     """K-Means cost for each k, to choose the number of segments."""
-    return seg.kmeans_elbow(recall.scaled_features(_shop(spark, shop_dir)), ks=ks)
+    return seg.kmeans_elbow(recall.scaled_features(_shop(spark, shop_dir), as_of=SNAPSHOT_DATE), ks=ks)
 
 
 def segment_recall(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Segment recall stored as ``dwd_kMeans``; returns the stored rows."""
-    return recall.segment_recall(_shop(spark, shop_dir), work_dir(spark, "segment_recall"))
+    return recall.segment_recall(_shop(spark, shop_dir), work_dir(spark, "segment_recall"), as_of=SNAPSHOT_DATE)
 
 
 # --- best sellers -------------------------------------------------------------
@@ -315,6 +323,76 @@ def als_holdout_eval(spark: SparkSession, shop_dir: str) -> DataFrame:
     return fz.als_holdout_eval(rating_matrix(spark, shop_dir))
 
 
+# --- judging and ranking the recall lists -----------------------------------------
+
+
+def also_bought(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """For every good sold, the 30 catalogue goods most often in the same order."""
+    s = _shop(spark, shop_dir)
+    return goods_bought_together(s.order_items(), s.goods())
+
+
+def recall_overlap(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Per customer, how many goods the hot, segment and ALS lists hold and share."""
+    s = _shop(spark, shop_dir)
+    segment = recall.segment_candidates(s, as_of=SNAPSHOT_DATE)
+    return ev.recall_overlap(s.customs(), top_sellers(spark, shop_dir), segment, recall.als_candidates(s))
+
+
+def als_recall_coverage(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Share of rated customers and of catalogue goods that appear in the ALS lists."""
+    s = _shop(spark, shop_dir)
+    ratings, uids, gids = recall.ratings_and_ids(s)
+    ratings = ratings.checkpoint(eager=True)
+    return ev.als_recall_coverage(ratings, s.goods(), recall.als_lists(ratings, uids, gids))
+
+
+def segment_recall_stability(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Agreement of the customer segments between two seeds."""
+    features = recall.scaled_features(_shop(spark, shop_dir), as_of=SNAPSHOT_DATE)
+    runs = [seg.kmeans_segments(features, seed=seed) for seed in (seg.DEFAULT_SEED, seg.DEFAULT_SEED + 1)]
+    return ev.segment_agreement(*runs)
+
+
+def recall_backtest(spark: SparkSession, shop_dir: str, split: dt.date = SPLIT_DATE) -> DataFrame:
+    """How many of the goods ordered since ``split`` each recall list would have recommended before it."""
+    s = _shop(spark, shop_dir)
+    past = shop_before(s, split)
+    known = ranking.bought_since(s, split).join(s.customs().select("cust_id"), "cust_id", "left_semi")
+    hot = pop.top_sellers(pop.units_sold(past.order_items()))
+    lists = {"segment": recall.segment_candidates(past, as_of=SNAPSHOT_DATE), "als": recall.als_candidates(past)}
+    return ev.recall_hits(stored(known, "bought_since"), hot, lists)
+
+
+def ranking_examples(spark: SparkSession, shop_dir: str, split: dt.date = SPLIT_DATE) -> DataFrame:
+    """Candidates from before ``split``, labelled by whether the customer ordered the good since."""
+    return ranking.ranking_examples(_shop(spark, shop_dir), split, SNAPSHOT_DATE)
+
+
+def ranked_recall(spark: SparkSession, shop_dir: str, split: dt.date = SPLIT_DATE) -> DataFrame:
+    """The merged recall lists, ranked by predicted chance of purchase and stored; returns the stored rows."""
+    return ranking.ranked_recall(_shop(spark, shop_dir), work_dir(spark, "ranked_recall"), split, SNAPSHOT_DATE)
+
+
+def _saved_ranking_model(spark: SparkSession, shop_dir: str):
+    """The labelled candidates, and the model fitted on them after a round trip through its file."""
+    examples = ranking.with_signal_columns(stored(ranking_examples(spark, shop_dir), "ranking_examples"))
+    path = wh.table_path(work_dir(spark, "lr_model"), ranking.MODEL_NAME)
+    rk.save_ranking_model(rk.fit_ranking_model(examples, ranking.SIGNALS), path)
+    return examples, rk.load_ranking_model(path)
+
+
+def lr_model_save(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Coefficients of the stored ranking model."""
+    return rk.model_summary(spark, _saved_ranking_model(spark, shop_dir)[1], ranking.SIGNALS)
+
+
+def lr_model_score(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """The labelled candidates scored with the stored ranking model."""
+    examples, model = _saved_ranking_model(spark, shop_dir)
+    return rk.score_with_model(model, examples, keep=("cust_id", "good_id", "label"))
+
+
 # --- whole runs and checks --------------------------------------------------
 
 
@@ -331,4 +409,6 @@ def action_log_quarantine(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 def recall_run(spark: SparkSession, shop_dir: str) -> DataFrame:
     """The full scheduled run; returns the row count of each stored table."""
-    return run_schedule(_shop(spark, shop_dir), work_dir(spark, "recall_run"), checkpoint_root(spark))
+    return run_schedule(
+        _shop(spark, shop_dir), work_dir(spark, "recall_run"), checkpoint_root(spark), as_of=SNAPSHOT_DATE
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.shelfwise.warehouse.dir"
@@ -73,6 +73,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark, name)}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder and read back, so that each reader takes only its columns."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cluster_settings(total_cores: int) -> dict[str, str]:
     """Session settings for running the recall jobs over a large shop.
 

@@ -7,10 +7,13 @@ are pushed into the database query.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.session import stored
 from shelfwise.sources.clicklog import read_log_lines
 from shelfwise.sources.jdbc import jdbc_scan
 
@@ -43,6 +46,38 @@ class Shop:
         """Click-log lines as ``(log_file, line)``."""
         return self.table("action_log")
 
+    def landed(self, folder: str) -> Shop:
+        """The shop as it is now, copied to ``folder``, so that all jobs of a run see the same rows."""
+        for name in SHOP_TABLES:
+            rows = self.action_log() if name == "action_log" else self.table(name)
+            rows.write.parquet(f"{folder}/{name}.parquet")
+        return ParquetShop(self.spark, folder)
+
+
+class TableShop(Shop):
+    """A shop whose tables are given as DataFrames."""
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
+        self.spark = spark
+        self.tables = dict(tables)
+
+    def table(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+
+def shop_before(shop: Shop, day: dt.date) -> TableShop:
+    """What was known before ``day``: earlier orders, their lines, and log files with an earlier date in their name.
+
+    Customers and goods have no history and stay as they are.  Undated log files are left out.
+    """
+    orders = shop.orders()
+    orders = orders.where(F.col("ord_time") < F.lit(day).cast(orders.schema["ord_time"].dataType))
+    lines = shop.order_items().join(orders.select("ord_id"), "ord_id", "left_semi")
+    file_day = F.regexp_extract("log_file", r"([0-9]{8})\.log$", 1)
+    log = shop.action_log().where((file_day != "") & (file_day < f"{day:%Y%m%d}"))
+    tables = {"customs": shop.customs(), "goods": shop.goods(), "shop_orders": orders, "action_log": log}
+    return TableShop(shop.spark, tables | {"order_items": stored(lines, "earlier_lines")})
+
 
 class ParquetShop(Shop):
     """A snapshot of the shop tables as ``<folder>/<name>.parquet``."""
@@ -54,9 +89,9 @@ class ParquetShop(Shop):
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
-    def action_log(self) -> DataFrame:
-        """Click-log lines, in as many parts as the files allow."""
-        return self.table("action_log")
+    def landed(self, folder: str) -> Shop:
+        """A snapshot does not change, so it is not copied."""
+        return self
 
 
 class JdbcShop(Shop):

@@ -47,7 +47,7 @@ def test_shared_purchases_give_the_same_features_and_counts(spark, folder_name):
         pytest.skip("no such table folder")
     s = ParquetShop(spark, folder)
     purchases = fe.customer_good_purchases(s.orders(), s.order_items(), s.goods())
-    raw = fe.raw_customer_features(s.customs(), s.orders(), s.order_items(), s.goods(), purchases=purchases)
+    raw = fe.raw_customer_features(s.customs(), s.orders(), s.order_items(), s.goods(), snapshot.SNAPSHOT_DATE, purchases)
     cols, expected = duckdb_result((SQL_DIR / "raw_customer_features.sql").read_text(), folder)
     assert raw.columns == cols
     problem = diff([tuple(r) for r in raw.collect()], expected)
