@@ -63,7 +63,7 @@ def test_stream_scores_equal_batch_scores(spark, scratch):
     scores.stream_scores(spark, src, store, ckpt)
     scores.stream_scores(spark, src, store, ckpt)
     expected = interaction_score(read_log_lines(spark, f"{src}/*.log"))
-    assert rows(scores.read_scores(spark, store)) == rows(expected)
+    assert rows(scores.read_streamed_scores(spark, store)) == rows(expected)
 
 
 def test_daily_merge_never_counts_a_file_twice(spark, scratch):
@@ -75,7 +75,7 @@ def test_daily_merge_never_counts_a_file_twice(spark, scratch):
         scores.merge_log_batch(spark, store, batch)
         scores.merge_log_batch(spark, store, batch)
     scores.merge_log_batch(spark, store, lines)
-    assert rows(scores.read_scores(spark, store)) == rows(interaction_score(lines))
+    assert rows(scores.read_merged_scores(spark, store)) == rows(interaction_score(lines))
 
 
 def test_quarantine_keeps_every_line_once(spark, scratch):
@@ -87,18 +87,6 @@ def test_quarantine_keeps_every_line_once(spark, scratch):
     assert read_parsed(spark, f"{scratch}/out").count() + bad.count() == lines.count()
 
 
-def test_merges_compact_into_snapshots(spark, scratch, monkeypatch):
-    monkeypatch.setattr(scores, "COMPACT_EVERY", 1)
-    write(f"{scratch}/in", sorted(FILES))
-    lines = read_log_lines(spark, f"{scratch}/in/*.log")
-    store = f"{scratch}/scores"
-    for name in sorted(FILES):
-        scores.merge_log_batch(spark, store, lines.filter(lines.log_file == name))
-    kinds = [folder[0] for _, folder in scores.SnapshotStore(spark, store)._commit_entries()]
-    assert kinds == ["v", "d", "v", "d"]
-    assert rows(scores.read_scores(spark, store)) == rows(interaction_score(lines))
-
-
 def test_scan_can_stop_on_malformed_lines(spark, scratch):
     write(scratch, sorted(FILES))
     with pytest.raises(ValueError):
@@ -110,18 +98,6 @@ def test_scan_can_stop_on_malformed_lines(spark, scratch):
     assert action_log_scan(spark, f"{clean}/*.log", on_malformed="fail").count() == 2
 
 
-def test_uncommitted_folders_are_not_read(spark, scratch):
-    store = scores.SnapshotStore(spark, f"{scratch}/store")
-    first = spark.createDataFrame([(1, 1, 5), (1, 2, 3)], scores.SCORE_SCHEMA)
-    store.commit(1, first)
-    # A write that stopped before its commit marker leaves a folder nobody reads.
-    spark.createDataFrame([(1, 1, 99)], scores.SCORE_SCHEMA).write.parquet(f"{scratch}/store/d0000000002.orphan/data")
-    store.commit(2, spark.createDataFrame([(1, 2, 4)], scores.SCORE_SCHEMA), kind=scores.DELTA)
-    assert rows(store.read()) == [(1, 1, 5), (1, 2, 4)]
-    with pytest.raises(Exception):
-        store.commit(2, first, kind=scores.DELTA)
-
-
 def test_ingest_service_can_be_started_and_stopped(spark, scratch):
     src, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
     write(src, sorted(FILES)[:1])
@@ -142,4 +118,64 @@ def test_score_service_can_be_started_and_stopped(spark, scratch):
     finally:
         query.stop()
     expected = interaction_score(read_log_lines(spark, f"{src}/*.log"))
-    assert rows(scores.read_scores(spark, store)) == rows(expected)
+    assert rows(scores.read_streamed_scores(spark, store)) == rows(expected)
+
+
+def test_batch_repeated_after_a_stop_counts_once(spark, scratch):
+    src, store, ckpt = f"{scratch}/in", f"{scratch}/scores", f"{scratch}/ckpt"
+    names = sorted(FILES)
+    write(src, names[:2])
+    batches = scores.stream_scores(spark, src, store, ckpt, max_files_per_trigger=1)
+    # As if the run had stopped after the batch was written and before Spark noted its end.
+    os.remove(f"{ckpt}/commits/{batches - 1}")
+    os.remove(f"{ckpt}/commits/.{batches - 1}.crc")
+    write(src, names[2:])
+    scores.stream_scores(spark, src, store, ckpt)
+    expected = interaction_score(read_log_lines(spark, f"{src}/*.log"))
+    assert rows(scores.read_streamed_scores(spark, store)) == rows(expected)
+
+
+def test_store_of_another_checkpoint_is_refused(spark, scratch):
+    src, store = f"{scratch}/in", f"{scratch}/scores"
+    write(src, sorted(FILES)[:2])
+    scores.stream_scores(spark, src, store, f"{scratch}/first")
+    before = rows(scores.read_streamed_scores(spark, store))
+    write(src, sorted(FILES)[2:])
+    with pytest.raises(Exception, match="another checkpoint"):
+        scores.stream_scores(spark, src, store, f"{scratch}/second")
+    assert rows(scores.read_streamed_scores(spark, store)) == before
+
+
+def test_of_two_merges_at_once_one_fails_and_can_be_repeated(spark, scratch, monkeypatch):
+    write(f"{scratch}/in", sorted(FILES))
+    lines, store = read_log_lines(spark, f"{scratch}/in/*.log"), f"{scratch}/scores"
+    first, second = (lines.where(lines.log_file.startswith(host)) for host in ("web00", "web01"))
+    publish = scores._publish
+
+    def let_the_other_finish(*args):
+        monkeypatch.setattr(scores, "_publish", publish)
+        scores.merge_log_batch(spark, store, second)
+        publish(*args)
+
+    monkeypatch.setattr(scores, "_publish", let_the_other_finish)
+    with pytest.raises(Exception, match="FileAlreadyExists"):
+        scores.merge_log_batch(spark, store, first)
+    assert rows(scores.read_merged_scores(spark, store)) == rows(interaction_score(second))
+    scores.merge_log_batch(spark, store, first)
+    assert rows(scores.read_merged_scores(spark, store)) == rows(interaction_score(lines))
+
+
+def test_merge_that_stops_before_publishing_changes_nothing(spark, scratch, monkeypatch):
+    write(f"{scratch}/in", sorted(FILES))
+    lines, store = read_log_lines(spark, f"{scratch}/in/*.log"), f"{scratch}/scores"
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(scores, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            scores.merge_log_batch(spark, store, lines)
+    assert scores.read_merged_scores(spark, store).isEmpty()
+    scores.merge_log_batch(spark, store, lines)
+    assert rows(scores.read_merged_scores(spark, store)) == rows(interaction_score(lines))
