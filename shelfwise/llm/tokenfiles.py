@@ -31,7 +31,7 @@ _SEGMENT_ARROW = pa.schema(
     [("part", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()), ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
      ("order0", pa.binary()), ("block_ids", pa.list_(pa.int64())), ("checksums", pa.list_(pa.int64())), ("codes", pa.list_(pa.binary()))]
 )
-_REMEMBERED = 200_000
+_REMEMBERED = 150_000
 _TEXTS_AT_ONCE = 256
 
 
@@ -46,21 +46,35 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._line_feed = self._tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # words met before the last time that there were too many
         self._words = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,!?;: \n]|$)| ?[^ \n]+|\n| ").findall
         self._uneven = re.compile(r"\s\s|[^\S \n]").search
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("H", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, texts: set[str]) -> None:
+        """Remember the ids of ``texts``; words of an earlier generation are taken over, not encoded again."""
+        self._known.update((t, self._older[t]) for t in texts if t in self._older)
+        rest = [t for t in texts if t not in self._known]
+        words = [t for t in rest if "\n" not in t and not t.isspace()]
+        alone = [t for t in rest if "\n" in t or t.isspace()]
+        # Words go to the tokenizer as the lines of one text, which costs much less than a text each.
+        lines, *others = self._tokenizer.encode_batch_fast(["\n".join(words), *alone], add_special_tokens=False)
+        ids = np.array(lines.ids, np.uint16)
+        ends = np.r_[2 * np.flatnonzero(ids == self._line_feed), 2 * len(ids)].tolist()
+        code, start = ids.tobytes(), 0
+        for word, end in zip(words, ends, strict=bool(words)):
+            self._known[word] = code[start:end]
+            start = end + 2
+        self._known.update((t, array("H", e.ids).tobytes()) for t, e in zip(alone, others, strict=True))
 
     def __call__(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
             some = [[t] if self._uneven(t) else self._words(t) for t in (t or "" for t in texts[at : at + _TEXTS_AT_ONCE])]
+            if len(self._known) > _REMEMBERED:
+                self._known, self._older = {}, self._known
             known = self._known
-            if len(known) > _REMEMBERED:
-                known.clear()
-            new = list({w for words in some for w in words if w not in known})
-            known.update(zip(new, self._encode(new), strict=True))
+            self._learn({w for words in some for w in words if w not in known})
             for words in some:
                 yield np.frombuffer(b"".join([known[w] for w in words]), np.uint16)
             for words in some:
