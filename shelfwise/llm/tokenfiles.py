@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,15 @@ _SEGMENT_ARROW = pa.schema(
 )
 _REMEMBERED = 150_000
 _TEXTS_AT_ONCE = 256
+#: White space other than single spaces and line feeds.
+_UNEVEN = ("  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
 
 
 class TextEncoder:
     """Token ids of whole texts, remembering the ids of words met before.
 
     Byte-level vocabularies never join text across a single space or line feed between
-    other signs, nor a letter with a stop or comma, so words can be encoded on their own.  A text
+    other signs, nor a letter with a digit or sign after it, so words can be encoded on their own.  A text
     with other or repeated white space goes to the tokenizer as a whole.
     """
 
@@ -49,37 +51,38 @@ class TextEncoder:
         self._line_feed = self._tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}  # words met before the last time that there were too many
-        self._words = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,!?;: \n]|$)| ?[^ \n]+|\n| ").findall
-        self._uneven = re.compile(r"\s\s|[^\S \n]").search
-
-    def _learn(self, texts: set[str]) -> None:
-        """Remember the ids of ``texts``; words of an earlier generation are taken over, not encoded again."""
-        self._known.update((t, self._older[t]) for t in texts if t in self._older)
-        rest = [t for t in texts if t not in self._known]
-        words = [t for t in rest if "\n" not in t and not t.isspace()]
-        alone = [t for t in rest if "\n" in t or t.isspace()]
+        self._words = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])| ?[^ \n]+|\n| ").findall
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint16) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``; those of an earlier generation are taken over, not encoded again."""
+        self._known.update((w, self._older[w]) for w in words if w in self._older)
+        rest = [w for w in words if w not in self._known]
+        for space in (w for w in rest if w.isspace()):
+            self._known[space] = self._encode([space])[0].tobytes()
         # Words go to the tokenizer as the lines of one text, which costs much less than a text each.
-        lines, *others = self._tokenizer.encode_batch_fast(["\n".join(words), *alone], add_special_tokens=False)
-        ids = np.array(lines.ids, np.uint16)
+        lines = [w for w in rest if not w.isspace()]
+        ids = self._encode(["\n".join(lines)])[0]
         ends = np.r_[2 * np.flatnonzero(ids == self._line_feed), 2 * len(ids)].tolist()
         code, start = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=bool(words)):
+        for word, end in zip(lines, ends, strict=bool(lines)):
             self._known[word] = code[start:end]
             start = end + 2
-        self._known.update((t, array("H", e.ids).tobytes()) for t, e in zip(alone, others, strict=True))
 
     def __call__(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [[t] if self._uneven(t) else self._words(t) for t in (t or "" for t in texts[at : at + _TEXTS_AT_ONCE])]
+            some = [t or "" for t in texts[at : at + _TEXTS_AT_ONCE]]
+            uneven = [any(s in t for s in _UNEVEN) for t in some]
+            whole = iter(self._encode([t for t, u in zip(some, uneven, strict=True) if u]))
+            split = [[] if u else self._words(t) for t, u in zip(some, uneven, strict=True)]
             if len(self._known) > _REMEMBERED:
                 self._known, self._older = {}, self._known
-            known = self._known
-            self._learn({w for words in some for w in words if w not in known})
-            for words in some:
-                yield np.frombuffer(b"".join([known[w] for w in words]), np.uint16)
-            for words in some:
-                if len(words) == 1 and len(words[0]) > 100:  # a whole text, not a word
-                    known.pop(words[0], None)
+            self._learn(set(chain.from_iterable(split)).difference(self._known))
+            ids_of = self._known.__getitem__
+            for words, u in zip(split, uneven, strict=True):
+                yield next(whole) if u else np.frombuffer(b"".join(map(ids_of, words)), np.uint16)
 
 
 @lru_cache(maxsize=1)

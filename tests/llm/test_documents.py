@@ -102,6 +102,15 @@ def test_id_coder_round_trip_and_damage():
         idcoder.decode_blocks([(size, checksum, b"x" + code[1:])], order0)
 
 
+def test_word_by_word_encoding_equals_the_tokenizer():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, rng = Tokenizer.from_file(vocabulary), np.random.default_rng(3)
+    signs = list("ab Zé×ªß字\u0301😀1२.,'s-&\n \t\u00a0")
+    texts = ["tab at the end\t", "two  spaces ", "don't I'M l'été", "", *("".join(rng.choice(signs, n)) for n in rng.integers(0, 12, 5000))]
+    for text, ids in zip(texts, tokenfiles.TextEncoder(vocabulary)(texts), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark, documents, odd, scratch):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(vocabulary)
