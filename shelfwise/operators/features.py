@@ -17,6 +17,7 @@ from shelfwise.functions.identity import age_on
 from shelfwise.functions.tiers import age_band, login_tier, membership_tier, points_tier
 from shelfwise.operators.catalogue import active_customers, catalogue_keys
 from shelfwise.operators.numbering import global_row_number
+from shelfwise.session import stored
 
 # The 16 customer columns the feature job reads, in its order.
 PROFILE_COLUMNS = (
@@ -87,17 +88,32 @@ def customer_spend(orders: DataFrame, order_items: DataFrame, goods: DataFrame)
     shuffle by customer carry one row per order instead of one per line; a
     customer with very many orders is spread by the partial aggregate.
     """
-    per_order = (
+    return (
+        _spend_per_order(order_items, goods).join(orders.select("ord_id", "cust_id"), "ord_id")
+        .filter(F.col("cust_id").isNotNull())
+        .groupBy("cust_id")
+        .agg(F.sum("pay").cast(PAY_TYPE).alias("pay"))
+    )
+
+
+def _spend_per_order(order_items: DataFrame, goods: DataFrame) -> DataFrame:
+    """``(ord_id, pay)`` of the orders with catalogue lines."""
+    return (
         order_items.select("ord_id", "good_id", "buy_num")
         .join(catalogue_keys(goods), "good_id")
         .groupBy("ord_id")
         .agg(F.sum(F.col("buy_num") * F.col("price")).alias("pay"))
     )
+
+
+def _orders_and_spend(orders: DataFrame, order_items: DataFrame, goods: DataFrame) -> DataFrame:
+    """``(cust_id, buycount, pay)``: order count and spend from one pass over the order headers."""
     return (
-        per_order.join(orders.select("ord_id", "cust_id"), "ord_id")
+        orders.select("ord_id", "cust_id")
         .filter(F.col("cust_id").isNotNull())
+        .join(_spend_per_order(order_items, goods), "ord_id", "left")
         .groupBy("cust_id")
-        .agg(F.sum("pay").cast(PAY_TYPE).alias("pay"))
+        .agg(F.count(F.lit(1)).alias("buycount"), F.sum("pay").cast(PAY_TYPE).alias("pay"))
     )
 
 
@@ -155,12 +171,13 @@ def _with_purchases(
 ) -> DataFrame:
     """``customers`` left-joined with order counts and spend (null for non-buyers).
 
-    Both statistics come out hash-partitioned by ``cust_id``, so the two joins
-    reuse that partitioning instead of shuffling again.  Spend comes from
+    The statistics come out hash-partitioned by ``cust_id``, so joins reuse
+    that partitioning instead of shuffling again.  Spend comes from
     ``purchases`` when a job has already computed them.
     """
-    spend = customer_spend(orders, order_items, goods) if purchases is None else spend_from_purchases(purchases)
-    return customers.join(customer_order_count(orders), "cust_id", "left").join(spend, "cust_id", "left")
+    if purchases is None:
+        return customers.join(_orders_and_spend(orders, order_items, goods), "cust_id", "left")
+    return customers.join(customer_order_count(orders), "cust_id", "left").join(spend_from_purchases(purchases), "cust_id", "left")
 
 
 def earliest_dates(active: DataFrame) -> DataFrame:
@@ -209,9 +226,9 @@ def raw_customer_features(
     """The 17 features before rescaling, one row per active customer; nulls are 0.
 
     Ages are those on ``as_of`` (the current date if not given).  ``purchases`` (from :func:`customer_good_purchases`) may be passed by a job
-    that also needs them elsewhere.
+    that also needs them elsewhere.  Active customers are stored once, for the company codes, the earliest dates and the profiles.
     """
-    active = active_customers(customs).select(*PROFILE_COLUMNS)
+    active = stored(active_customers(customs).select(*PROFILE_COLUMNS), "active_customers")
     codes = company_index(active).select("company", "compId")
     firsts = active.agg(F.struct(F.min("create_at").alias("c"), F.min("last_login_time").alias("l"))).scalar()
     min_create, min_login = F.col("_e.c"), F.col("_e.l")

@@ -77,6 +77,13 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     assert "ReadSchema: struct<good_id:bigint,price:decimal(12,2),is_sale:int>" in text
 
 
+def test_features_read_each_table_once(spark, small_dir):
+    text = plan_text(snapshot.raw_customer_features(spark, small_dir))
+    scans = {t: text.count(f"/{t}.parquet]") for t in ("customs", "shop_orders", "order_items", "goods")}
+    # Customers were read before, when the active ones were stored.
+    assert scans == {"customs": 0, "shop_orders": 1, "order_items": 1, "goods": 1}
+
+
 def test_command_line_runs_jobs(spark, small_dir, scratch):
     from shelfwise import cli
 
