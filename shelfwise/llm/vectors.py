@@ -1,8 +1,7 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings: every two vectors of a label are compared, in blocks spread over tasks.
 
-Each pass orders the vectors by a row of random hashes, written one after the other: the sides of
-random planes on which a vector lies.  Vectors at a small angle agree on many of them and
-come to lie close together in some pass, where each is compared with its neighbours.
+Orders and hashes that bring near vectors together miss some of them, the more the denser a label
+is.  Comparing all misses none; the work grows with the square of a label's distinct vectors.
 """
 
 from __future__ import annotations
@@ -16,12 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
 from shelfwise.llm.groups import whole_groups
-from shelfwise.operators.numbering import global_row_number
 from shelfwise.session import ensure_checkpoint_dir
 
-_HASHES = 62
-_CHUNK = 4096
-_BLOCK = 1024
+_TILE = 1024
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -32,77 +28,61 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _projected(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
-    """``kind, node, pass, hashes``: each vector's place in the order of each pass."""
+def _compared(nodes: DataFrame, cosine: float, block: int) -> DataFrame:
+    """``a, b, links``: how many vectors each ``a`` is near to, copies counted, and links ``a, b`` that join what is near.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = 1 << np.arange(_HASHES - 1, -1, -1)
-        for batch in batches:
-            rows = _matrix(batch.column(2))
-            for number in range(passes):
-                planes = np.random.default_rng([seed, number]).normal(size=(_HASHES, rows.shape[1])).T
-                hashes = ((rows @ planes) > 0) @ powers
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([number] * len(rows), pa.int32()), pa.array(hashes)], ["kind", "node", "pass", "hashes"])
-
-    return nodes.select("kind", "node", "vector").mapInArrow(run, "kind long, node long, pass int, hashes long")
-
-
-def _window_links(nodes: DataFrame, passes: int, window: int, cosine: float, seed: int) -> DataFrame:
-    """Verified links ``a, b`` between vectors at most ``window`` places apart in some pass.
-
-    The order of all passes is cut into chunks of equal length, each with the ``window`` rows before it.
-    """
-    at = global_row_number(_projected(nodes, passes, seed), ["pass", "kind", "hashes", "node"], name="at", number_type="bigint")
-    chunk, ahead = (F.floor((F.col("at") + more) / _CHUNK).cast("long") for more in (0, window))
-    placed = at.select("pass", "at", F.col("node").alias("_node"), F.explode(F.array_distinct(F.array(chunk, ahead))).alias("chunk"))
-    rows = placed.join(nodes, F.col("node") == F.col("_node")).select("chunk", "at", "pass", "kind", "node", "vector")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches):
-            chunks, _, turn, kind, node = (c.to_numpy() for c in batch.columns[:5])
-            unit = _matrix(batch.column(5))
-            for d in range(1, min(window, len(node) - 1) + 1):
-                same = (chunks[d:] == chunks[:-d]) & (turn[d:] == turn[:-d]) & (kind[d:] == kind[:-d])
-                near = np.flatnonzero(same & (np.einsum("ij,ij->i", unit[d:], unit[:-d]) >= cosine))
-                yield pa.RecordBatch.from_arrays([pa.array(node[near]), pa.array(node[near + d])], ["a", "b"])
-
-    return rows.repartition("chunk").sortWithinPartitions("chunk", "at").mapInArrow(run, "a long, b long")
-
-
-def _count_links(nodes: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
-    """``node, links``: for each vector of a component, how many vectors of it are near, copies counted.
-
-    All links of a vector lie in its component, so comparing that in blocks of about a thousand rows
-    finds every one, however wide the windows were.  A large component becomes many pairs of
-    blocks for many tasks.
+    A label's vectors are dealt into blocks of about ``block`` rows, and every pair of blocks is a task of
+    its own.  A row has either ``links`` or ``b``; an ``a`` has one row with ``links`` per task.  Of the links within
+    a task only as many come out as it takes to hold its vectors together, so a crowd
+    gives no more of them than it has members.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks")).withColumnRenamed("component", "_component")
-    rows = groups.join(sizes, F.col("component") == F.col("_component")).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    rows = rows.select(F.col("node").alias("_node"), "component", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    rows = rows.join(nodes, F.col("node") == F.col("_node"))
-    task = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+    sizes = nodes.groupBy(F.col("kind").alias("_kind")).agg(F.ceil(F.count("*") / block).alias("blocks"))
+    rows = nodes.join(sizes, F.col("kind") == F.col("_kind")).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    task = F.xxhash64("kind", F.least("own", "other"), F.greatest("own", "other"))
     rows = rows.select(task.alias("task"), "own", "other", "node", "copies", "vector").repartition("task").sortWithinPartitions("task", "own")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches):
             task, own, other, node, copies = (c.to_numpy() for c in batch.columns[:5])
-            unit, links = _matrix(batch.column(5)), np.zeros(len(node), np.int64)
+            unit, links, root = _matrix(batch.column(5)), np.zeros(len(node), np.int64), np.arange(len(node))
             edges = np.r_[0, np.flatnonzero(task[1:] != task[:-1]) + 1, len(task)]
             for a, b in zip(edges[:-1], edges[1:], strict=True):
-                if own[a] == other[a]:
-                    near = unit[a:b] @ unit[a:b].T >= cosine
-                    np.fill_diagonal(near, False)
-                    links[a:b] = near @ copies[a:b]
-                else:
-                    m = a + int(np.searchsorted(own[a:b], own[b - 1]))
-                    near = unit[a:m] @ unit[m:b].T >= cosine
-                    links[a:m], links[m:b] = near @ copies[m:b], near.T @ copies[a:m]
-            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(links)], ["node", "links"])
-
-    return rows.mapInArrow(run, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
-
-
-def near_duplicates(vectors: DataFrame, cosine: float = 0.98, passes: int = 12, window: int = 48, seed: int = 29) -> DataFrame:
+                alone = own[a] == other[a]
+                m = b if alone else a + int(np.searchsorted(own[a:b], max(own[a], other[a])))
+                for i in range(a, m, _TILE):
+                    for j in range(i if alone else m, b, _TILE):
+                        left, right = slice(i, min(i + _TILE, m)), slice(j, min(j + _TILE, b))
+                        near = unit[left] @ unit[right].T >= cosine
+                        if i == j:
+                            np.fill_diagonal(near, False)
+                        if near.any():
+                            links[left] += near @ copies[right]
+                            if i != j:
+                                links[right] += near.T @ copies[left]
+                            _join(root, *(at + first for at, first in zip(np.nonzero(near), (i, j), strict=True)))
+            linked, tied = np.flatnonzero(links), np.flatnonzero(root != np.arange(len(root)))
+            none = pa.nulls(len(linked), pa.int64()), pa.nulls(len(tied), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), none[0], pa.array(links[linked])], ["a", "b", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[root[tied]]), none[1]], ["a", "b", "links"])
+
+    return rows.mapInArrow(run, "a long, b long, links long")
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Unite the sets of ``a`` and ``b``, pair by pair; ``root`` holds the first member of each one's set."""
+    while True:
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def near_duplicates(vectors: DataFrame, cosine: float = 0.98, block: int = 8192) -> DataFrame:
     """Link vectors of the same label at a small angle: ``vec_id, n_links, component_id, kept``.
 
     Two vectors link if their labels are equal and not null and their cosine, in double precision, is
@@ -111,8 +91,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, passes: int = 12,
     are null, empty, zero, or hold nulls or non-finite numbers link with nothing, nor do vectors of different
     lengths.  Every row comes back once; columns besides ``vec_id``, ``label`` and ``embedding`` are ignored.
 
-    Equal vectors are one row until the end, so any number of copies costs one comparison.  A
-    near pair stays apart only if it misses all ``passes`` windows and no chain of other links joins it.
+    Equal vectors are one row until the end, so any number of copies costs one comparison.  ``block`` is
+    how many vectors a task holds against as many others; it does not change the result.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     numbers = F.col("embedding").cast("array<double>")
@@ -125,8 +105,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, passes: int = 12,
     same = ["kind", "h1", "h2"]
     nodes = marked.where("kind IS NOT NULL").groupBy(same).agg(F.min(F.struct("vec_id", F.col("embedding").cast("array<double>").alias("vector"))).alias("first"), F.count("*").alias("copies"))
     nodes = nodes.select(*same, F.col("first.vec_id").cast("long").alias("node"), "first.vector", "copies").checkpoint()
-    groups = components(_window_links(nodes, passes, window, cosine, seed)).checkpoint()
-    links = _count_links(nodes, groups, cosine)
+    found = _compared(nodes, cosine, block).checkpoint()
+    groups = components(found.where("b IS NOT NULL").select("a", "b"))
+    links = found.where("b IS NULL").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     settled = nodes.join(groups, "node", "left").join(links, "node", "left")
     settled = settled.select(
         *(F.col(c).alias(f"_{c}") for c in same), F.coalesce("component", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")

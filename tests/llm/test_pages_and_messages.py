@@ -27,6 +27,22 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in range(100, 107))
 
 
+def test_no_link_is_missed_in_a_dense_label(spark):
+    rng = np.random.default_rng(5)
+    crowd = rng.normal(size=64) + rng.normal(scale=0.23, size=(3000, 64))  # cosines of about 0.95
+    rows = np.concatenate([crowd, crowd[:200] + rng.normal(scale=0.12, size=(200, 64))]).astype(np.float32)
+    unit = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    data = spark.createDataFrame([(k, row.tolist(), 1) for k, row in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    component = np.arange(len(rows))
+    while (lower := np.where(near, component, len(rows)).min(axis=1)).tolist() != component.tolist():
+        component = lower
+    for block in (700, 8192):
+        got = vectors.near_duplicates(data, block=block).orderBy("vec_id").toPandas()
+        assert got["n_links"].tolist() == (near.sum(axis=1) - 1).tolist()
+        assert got["component_id"].tolist() == component.tolist()
+
+
 def test_threads_from_quotes(spark):
     # Mail made up for the test.
     mail = [
