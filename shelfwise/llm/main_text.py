@@ -33,6 +33,9 @@ _INLINE = frozenset(
 #: A start tag ends the open element of the same group that it cannot lie in.
 _ENDS = {t: ("p",) for t in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()}
 _ENDS |= {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
+_ENDS["body"] = ("head",)
+#: What can lie in a head; any other tag, and any text, ends it.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _HOLDERS = frozenset("article aside body div dl footer form header main nav ol section table td th ul".split())
 _tokens = re.compile(r"[a-z0-9]+").findall
 FEATURES = (
@@ -68,6 +71,8 @@ class Page(HTMLParser):
             self.pieces.append((self._open[-1][1], []))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._open[-1][0] == "head" and tag not in _IN_HEAD:
+            self._pop(len(self._open) - 1)
         if ends := _ENDS.get(tag):
             for k in range(len(self._open) - 1, 0, -1):
                 if self._open[k][0] in ends:
@@ -108,6 +113,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._pop(len(self._open) - 1)
         if not self._silent:
             block = self._open[-1][1]
             self.pieces[-1][1].append(data)

@@ -97,6 +97,12 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
         assert got[k] == f"Café {k} One, two threefour. Five six seven, {'word, ' * (5 + k % 7)}eight."
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<div>", "", "<noscript><img src=x></noscript><body>", "</head><body>"])
+def test_a_head_ends_without_its_end_tag(start):
+    page = main_text.Page(f"<html><head><meta charset=utf-8><title>Title</title><style>p {{}}</style>\n{start}Some text.")
+    assert "".join(part for _, parts in page.pieces for part in parts).strip() == "Some text."
+
+
 def test_main_text_without_examples(spark):
     pages = spark.createDataFrame([(1, "u", "<nav>x</nav><p>Some text.")], "page_id long, url string, html string")
     assert main_text.train(pages) is None
