@@ -89,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, labelled: DataFr
     trees decide; ``block_score`` is their probability that the URL is to be blocked.
 
     ``labelled`` has ``url`` and ``verdict``; by default the URLs that the rules decide serve as
-    labelled ones.  The trees are fitted on at most ``labelled_rows`` of them, chosen by hash, while
+    labelled ones.  The trees are fitted on at most ``labelled_rows`` different ones, chosen by hash, while
     suffix counts cover all pages.  If there are not both verdicts to learn from, every URL without a
     rule gets the only verdict known, or "allow".  A null URL counts as an empty text.
     """
@@ -105,10 +105,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, labelled: DataFr
 
     known = described(pages.select("page_id", F.coalesce("url", F.lit("")).alias("_url")))
     if labelled is None:
-        examples = known.where(F.col("ruled").isNotNull()).withColumn("answer", F.col("ruled"))
+        examples = known.where(F.col("ruled").isNotNull()).select("_url", F.col("ruled").alias("answer"))
     else:
-        examples = described(labelled.select(F.coalesce("url", F.lit("")).alias("_url"), F.col("verdict").alias("answer")).where("answer IS NOT NULL"))
-    examples = examples.orderBy(F.xxhash64("_url"), "_url", "answer").limit(labelled_rows)
+        examples = labelled.select(F.coalesce("url", F.lit("")).alias("_url"), F.col("verdict").alias("answer")).where("answer IS NOT NULL")
+    examples = described(examples.distinct().orderBy(F.xxhash64("_url"), "_url", "answer").limit(labelled_rows))
     examples = examples.withColumn("label", (F.col("answer") == "block").cast("double")).checkpoint()
 
     labels = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}

@@ -97,6 +97,14 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
         assert got[k] == f"Café {k} One, two threefour. Five six seven, {'word, ' * (5 + k % 7)}eight."
 
 
+def test_copies_of_a_labelled_url_do_not_crowd_out_others(spark):
+    urls = [(f"http://site{k}.net/{'ads/' * (k % 2)}{k}", "block" if k % 2 else "allow") for k in range(8)]
+    labelled = spark.createDataFrame(urls * 20, "url string, verdict string")
+    pages = spark.createDataFrame([(k, url) for k, (url, _) in enumerate(urls)], "page_id long, url string")
+    got = url_filter.judge_urls(pages, rules=url_filter.RULES[:1], labelled=labelled, labelled_rows=20).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == [verdict for _, verdict in urls]
+
+
 @pytest.mark.parametrize("start", ["<body><p>", "<p>", "<div>", "", "<noscript><img src=x></noscript><body>", "</head><body>"])
 def test_a_head_ends_without_its_end_tag(start):
     page = main_text.Page(f"<html><head><meta charset=utf-8><title>Title</title><style>p {{}}</style>\n{start}Some text.")
