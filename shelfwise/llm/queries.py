@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import benchmark_leaks, curriculum, importance, language, main_text, simhash, tokenfiles, url_filter, vectors
+from shelfwise.llm import (
+    benchmark_leaks,
+    collocations,
+    curriculum,
+    importance,
+    language,
+    lexical_search,
+    main_text,
+    simhash,
+    tokenfiles,
+    url_filter,
+    vector_search,
+    vectors,
+)
 from shelfwise.session import fresh_dir
 
 
@@ -77,3 +90,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language.train(docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    return vector_search.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.mine(_table(spark, folder, "documents"))
