@@ -24,7 +24,7 @@ _BREAKS[[0x20, 0x09]] = 1
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 _SCALE = 2_000_000
 _FILTER_BITS = 26
-_AT_ONCE = 1 << 22
+_AT_ONCE = 1 << 20
 UNKNOWN = "und"
 
 
