@@ -24,7 +24,7 @@ _BREAKS[[0x20, 0x09]] = 1
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 _SCALE = 2_000_000
 _FILTER_BITS = 26
-_AT_ONCE = 1 << 20
+_AT_ONCE = 1 << 18  # words or phrases that a task adds up before it passes them on
 UNKNOWN = "und"
 
 
@@ -70,21 +70,29 @@ def _languages(batch: pa.RecordBatch) -> np.ndarray:
 def _count_words(docs: DataFrame, least: int) -> DataFrame:
     """``lang, key, word, n`` for words with ``n`` of ``least`` or more, and a row per language for all its words, without a key."""
 
+    names = ["lang", "key", "word", "n"]
+
+    def tally(parts: list[tuple[np.ndarray, ...]], data: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if parts:
+            key, lang, place, length, n = (np.concatenate(c) for c in zip(*parts, strict=True))
+            key, at, group = np.unique(key, return_index=True, return_inverse=True)
+            n = np.bincount(group, n, len(key)).astype(np.int64)
+            words = _texts(data, place[at], length[at]).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(lang[at].view(np.int64)), pa.array(key.view(np.int64)), words, pa.array(n)], names)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, parts, total = _languages(batch), [], np.zeros(len(batch), np.int64)
+            lang, data = _languages(batch), column_bytes(batch.column(1))
+            parts, size, total = [], 0, np.zeros(len(batch), np.int64)
             for block in word_blocks(batch.column(1), _BREAKS):
                 key, at, n = np.unique(_word_keys(lang, block), return_index=True, return_counts=True)
                 parts.append((key, lang[block.row[at]], block.place[at], block.length[at], n))
                 total += np.bincount(block.row, minlength=len(batch))
-            if not parts:
-                continue
-            key, of, place, length, n = (np.concatenate(c) for c in zip(*parts, strict=True))
-            key, at, group = np.unique(key, return_index=True, return_inverse=True)
-            n = np.bincount(group, n, len(key)).astype(np.int64)
-            words = _texts(column_bytes(batch.column(1)), place[at], length[at]).cast(pa.string())
-            names = ["lang", "key", "word", "n"]
-            yield pa.RecordBatch.from_arrays([pa.array(of[at].view(np.int64)), pa.array(key.view(np.int64)), words, pa.array(n)], names)
+                size += len(key)
+                if size >= _AT_ONCE:
+                    yield from tally(parts, data)
+                    parts, size = [], 0
+            yield from tally(parts, data)
             of, group = np.unique(lang, return_inverse=True)
             n = np.bincount(group, total, len(of)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(of.view(np.int64)), pa.nulls(len(of), pa.int64()), pa.nulls(len(of), pa.string()), pa.array(n)], names)
