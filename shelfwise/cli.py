@@ -12,6 +12,7 @@ environment variable named by ``--password-env``).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import os
 import sys
 
@@ -22,13 +23,15 @@ from shelfwise.sources.shop import JdbcShop, ParquetShop, Shop
 from shelfwise.streaming import ingest, scores
 
 
+def _login(args: argparse.Namespace) -> dict[str, str]:
+    props = {"user": args.user or "", "password": os.environ.get(args.password_env or "", "")}
+    return props | ({"driver": args.driver} if args.driver else {})
+
+
 def _shop(spark: SparkSession, args: argparse.Namespace) -> Shop:
     if args.shop:
         return ParquetShop(spark, args.shop)
-    props = {"user": args.user or "", "password": os.environ.get(args.password_env or "", "")}
-    if args.driver:
-        props["driver"] = args.driver
-    return JdbcShop(spark, args.jdbc_url, props, num_partitions=args.jdbc_partitions, log_path=args.log_path)
+    return JdbcShop(spark, args.jdbc_url, _login(args), num_partitions=args.jdbc_partitions, log_path=args.log_path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,10 +49,21 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--log-path", help="folder or glob of click-log files (with --jdbc-url)")
         p.add_argument("--warehouse", required=True)
         p.add_argument("--as-of", help="date on which ages are computed, as yyyy-mm-dd (default: today)")
+        sizes = recall.DEFAULT_SIZES
+        p.add_argument("--segment-partitions", type=int, default=sizes.segment_partitions, help="parts of the K-Means input")
+        p.add_argument("--user-blocks", type=int, default=sizes.user_blocks, help="parts of the ALS user factors")
+        p.add_argument("--item-blocks", type=int, default=sizes.item_blocks, help="parts of the ALS item factors")
 
     p = sub.add_parser("recall-run", help="checks, catalogue, then hot, segment and ALS recall")
     shop_args(p)
     p.add_argument("--checkpoints", required=True, help="shared folder for this run's checkpoints")
+    p.add_argument("--rank-since", type=dt.date.fromisoformat, help="also rank the lists, learning from orders since this date")
+    p = sub.add_parser("recommendation-run", help="recall-run with ranking; the final lists go to the shop database")
+    shop_args(p)
+    p.add_argument("--checkpoints", required=True, help="shared folder for this run's checkpoints")
+    p.add_argument("--rank-since", type=dt.date.fromisoformat, required=True, help="learn from orders since this date")
+    p.add_argument("--target-url", help="JDBC URL to deliver to (default: --jdbc-url)")
+    p.add_argument("--target-table", default="recommendations")
     for name, text in (
         ("catalogue", "store the goods on sale as dwd_good"),
         ("hot-recall", "store the 100 best sellers for every customer as dwd_hotsell"),
@@ -69,7 +83,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "recommendation-run" and not (args.target_url or args.jdbc_url):
+        parser.error("recommendation-run needs --target-url when the shop is read from a snapshot")
     spark = SparkSession.builder.appName(f"shelfwise {args.command}").getOrCreate()
     if args.command == "ingest-logs":
         ingest.ingest_log_files(spark, args.source, args.table, args.checkpoints)
@@ -78,16 +95,27 @@ def main(argv: list[str] | None = None) -> int:
         scores.stream_scores(spark, args.source, args.store, args.checkpoints)
         return 0
     shop = _shop(spark, args)
+    sizes = recall.FitSizes(args.segment_partitions, args.user_blocks, args.item_blocks)
     if args.command == "recall-run":
-        schedule.recall_run(shop, args.warehouse, args.checkpoints, as_of=args.as_of).show(truncate=False)
+        counts = schedule.recall_run(
+            shop, args.warehouse, args.checkpoints, as_of=args.as_of, sizes=sizes, rank_since=args.rank_since
+        )
+        counts.show(truncate=False)
+    elif args.command == "recommendation-run":
+        schedule.recommendation_run(
+            shop, args.warehouse, args.checkpoints, args.rank_since, args.target_url or args.jdbc_url, _login(args),
+            args.target_table, as_of=args.as_of, sizes=sizes,
+        )
     elif args.command == "catalogue":
         recall.sellable_catalogue(shop, args.warehouse)
     elif args.command == "hot-recall":
         recall.hot_recall(shop, args.warehouse)
     elif args.command == "segment-recall":
-        recall.segment_recall(shop, args.warehouse, recall.sellable_catalogue(shop, args.warehouse), as_of=args.as_of)
+        recall.segment_recall(
+            shop, args.warehouse, recall.sellable_catalogue(shop, args.warehouse), as_of=args.as_of, sizes=sizes
+        )
     elif args.command == "als-recall":
-        recall.als_recall(shop, args.warehouse, recall.sellable_catalogue(shop, args.warehouse))
+        recall.als_recall(shop, args.warehouse, recall.sellable_catalogue(shop, args.warehouse), sizes=sizes)
     return 0
 
 

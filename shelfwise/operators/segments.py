@@ -62,13 +62,15 @@ def kmeans_segments(
     feature_col: str = "feature",
     max_iter: int = KMEANS_MAX_ITER,
     tol: float = KMEANS_TOL,
+    num_partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """``(cust_id, groups)``: each customer's nearest centre of a fitted K-Means.
 
     The fitted input is checkpointed first: the fit passes over it about
-    twenty times, and the assignment pass reads the same rows.
+    twenty times, and the assignment pass reads the same rows.  ``num_partitions`` is
+    how many tasks share a pass; another number starts from other centres.
     """
-    data = _features_for_fit(features, feature_col).checkpoint(eager=True)
+    data = _features_for_fit(features, feature_col, num_partitions).checkpoint(eager=True)
     model = kmeans_model(features, k, seed, feature_col, max_iter, tol, prepared=data)
     return model.transform(data).select("cust_id", F.col("groups").cast("int").alias("groups"))
 
@@ -81,6 +83,7 @@ def kmeans_elbow(
     max_iter: int = KMEANS_MAX_ITER,
     tol: float = KMEANS_TOL,
     parallelism: int = 4,
+    num_partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """``(k, cost)``: sum of squared distances to the nearest fitted centre for each k.
 
@@ -88,7 +91,7 @@ def kmeans_elbow(
     time so that small per-iteration jobs overlap.
     """
     spark = features.sparkSession
-    data = _features_for_fit(features, feature_col).checkpoint(eager=True)
+    data = _features_for_fit(features, feature_col, num_partitions).checkpoint(eager=True)
 
     def cost(k: int) -> tuple[int, float]:
         model = kmeans_model(features, k, seed, feature_col, max_iter, tol, prepared=data)

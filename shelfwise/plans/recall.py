@@ -13,6 +13,7 @@ replaces it in the warehouse.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,18 @@ from shelfwise.sources import warehouse as wh
 from shelfwise.sources.shop import Shop
 
 
+@dataclass(frozen=True)
+class FitSizes:
+    """In how many parts the fits deal their data; part of the models, so set it for the shop's size and keep it."""
+
+    segment_partitions: int = seg.FIT_PARTITIONS
+    user_blocks: int = fz.ALS_USER_BLOCKS
+    item_blocks: int = fz.ALS_ITEM_BLOCKS
+
+
+DEFAULT_SIZES = FitSizes()
+
+
 def sellable_catalogue(shop: Shop, warehouse: str) -> DataFrame:
     """Stores the on-sale goods, every column unchanged, as ``dwd_good``."""
     wh.write_table(on_sale_filter(shop.goods()), warehouse, wh.CATALOGUE_TABLE)
@@ -87,6 +100,7 @@ def segment_candidates(
     seed: int = seg.DEFAULT_SEED,
     as_of: dt.date | str | None = None,
     purchases: DataFrame | None = None,
+    sizes: FitSizes = DEFAULT_SIZES,
 ) -> DataFrame:
     """Fits k segments on the scaled features and fans out their top-n goods.
 
@@ -97,7 +111,8 @@ def segment_candidates(
     goods = catalogue if catalogue is not None else shop.goods()
     if purchases is None:
         purchases = stored(fe.customer_good_purchases(shop.orders(), shop.order_items(), goods), "purchases")
-    segments = seg.kmeans_segments(scaled_features(shop, catalogue, as_of, purchases), k=k, seed=seed)
+    features = scaled_features(shop, catalogue, as_of, purchases)
+    segments = seg.kmeans_segments(features, k=k, seed=seed, num_partitions=sizes.segment_partitions)
     return segment_lists(shop, segments, n, max_groups=k, purchases=purchases)
 
 
@@ -109,9 +124,10 @@ def segment_recall(
     n: int = seg.SEGMENT_LIST_SIZE,
     seed: int = seg.DEFAULT_SEED,
     as_of: dt.date | str | None = None,
+    sizes: FitSizes = DEFAULT_SIZES,
 ) -> DataFrame:
     """Stores :func:`segment_candidates` as ``dwd_kMeans``."""
-    rows = segment_candidates(shop, catalogue, k, n, seed, as_of)
+    rows = segment_candidates(shop, catalogue, k, n, seed, as_of, sizes=sizes)
     wh.write_table(rows, warehouse, wh.SEGMENT_TABLE)
     return wh.read_table(shop.spark, warehouse, wh.SEGMENT_TABLE)
 
@@ -131,10 +147,11 @@ def als_candidates(
     n: int = fz.ALS_LIST_SIZE,
     seed: int = fz.DEFAULT_SEED,
     checkpoint_dir: str | None = None,
+    sizes: FitSizes = DEFAULT_SIZES,
 ) -> DataFrame:
     """``(cust_id, good_id, rank, score)``: each rated customer's n best ALS goods."""
     ratings, uids, gids = ratings_and_ids(shop, catalogue)
-    return als_lists(ratings.checkpoint(eager=True), uids, gids, n, seed, checkpoint_dir)
+    return als_lists(ratings.checkpoint(eager=True), uids, gids, n, seed, checkpoint_dir, sizes)
 
 
 def als_lists(
@@ -144,11 +161,15 @@ def als_lists(
     n: int = fz.ALS_LIST_SIZE,
     seed: int = fz.DEFAULT_SEED,
     checkpoint_dir: str | None = None,
+    sizes: FitSizes = DEFAULT_SIZES,
 ) -> DataFrame:
     """:func:`als_candidates` from a rating matrix and its two dictionaries."""
     if ratings.isEmpty():
         return ratings.sparkSession.createDataFrame([], "cust_id bigint, good_id bigint, rank int, score double")
-    lists = fz.als_top_lists(fz.als_fit(ratings, seed=seed, checkpoint_dir=checkpoint_dir), n)
+    model = fz.als_fit(
+        ratings, seed=seed, checkpoint_dir=checkpoint_dir, num_blocks=sizes.user_blocks, num_item_blocks=sizes.item_blocks
+    )
+    lists = fz.als_top_lists(model, n)
     # A customer's key is restored once per list, before the list is unfolded.
     top = fz.unfold_lists(lists.join(uids, "uid").select("cust_id", "recs"), "cust_id")
     return top.join(gids, "gid").select(
@@ -163,9 +184,10 @@ def als_recall(
     n: int = fz.ALS_LIST_SIZE,
     seed: int = fz.DEFAULT_SEED,
     checkpoint_dir: str | None = None,
+    sizes: FitSizes = DEFAULT_SIZES,
 ) -> DataFrame:
     """Stores :func:`als_candidates` as ``dwd_ALS_Iter20``."""
-    rows = als_candidates(shop, catalogue, n, seed, checkpoint_dir)
+    rows = als_candidates(shop, catalogue, n, seed, checkpoint_dir, sizes)
     wh.write_table(rows, warehouse, wh.ALS_TABLE)
     return wh.read_table(shop.spark, warehouse, wh.ALS_TABLE)
 
