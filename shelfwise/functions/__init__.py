@@ -5,6 +5,7 @@ from shelfwise.functions.clicklog import (
     DEFAULT_ACTION_WEIGHT,
     LOG_FIELDS,
     action_weight,
+    click_time,
     decimal_key,
     field_count,
     parse_lines,
@@ -23,6 +24,7 @@ __all__ = [
     "age_on",
     "birth_digits_valid",
     "bucket",
+    "click_time",
     "decimal_key",
     "field_count",
     "login_tier",

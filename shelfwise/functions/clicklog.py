@@ -71,6 +71,19 @@ def decimal_key(field: Column | str) -> Column:
     return F.when(col.rlike(DECIMAL_KEY), col.try_cast("bigint"))
 
 
+def click_time(field: Column | str) -> Column:
+    """The field as a time without a zone; null if it is in none of the three forms the web hosts write.
+
+    These are ``yyyy-MM-ddTHH:mm:ss``, ``yyyy/MM/dd-HH:mm:ss``, and 13 digits: UTC milliseconds since 1970.
+    """
+    col = F.col(field) if isinstance(field, str) else field
+    day_and_time = F.regexp_replace(col, r"^([0-9]{4})/([0-9]{2})/([0-9]{2})-", "$1-$2-$3T")
+    dated = F.when(day_and_time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"), day_and_time)
+    seconds = F.when(col.rlike(r"^[0-9]{13}\z"), col).cast("decimal(13,0)") / 1000
+    since = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.coalesce(dated.try_cast("timestamp_ntz"), since)
+
+
 def action_weight(
     act: Column | str,
     weights: Mapping[str, int] = ACTION_WEIGHTS,

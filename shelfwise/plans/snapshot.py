@@ -19,6 +19,7 @@ from shelfwise.functions.tiers import login_tier as login_tier_expr
 from shelfwise.functions.tiers import membership_tier as membership_tier_expr
 from shelfwise.functions.tiers import points_tier as points_tier_expr
 from shelfwise.operators import catalogue as cat
+from shelfwise.operators import clicks as ck
 from shelfwise.operators import evaluation as ev
 from shelfwise.operators import factorization as fz
 from shelfwise.operators import features as fe
@@ -27,6 +28,7 @@ from shelfwise.operators import popularity as pop
 from shelfwise.operators import ranking as rk
 from shelfwise.operators import segments as seg
 from shelfwise.operators.baskets import also_bought as goods_bought_together
+from shelfwise.operators.sales import sales_rollup as sales_with_subtotals
 from shelfwise.operators.validation import input_validation as validation_report
 from shelfwise.plans import ranking, recall
 from shelfwise.plans.schedule import recall_run as run_schedule
@@ -323,6 +325,32 @@ def als_holdout_eval(spark: SparkSession, shop_dir: str) -> DataFrame:
     return fz.als_holdout_eval(rating_matrix(spark, shop_dir))
 
 
+# --- clicks and sales ----------------------------------------------------------
+
+
+def click_sessions(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Each customer's visits, which end with a pause of more than 30 minutes."""
+    return ck.click_sessions(ck.distinct_clicks(_shop(spark, shop_dir).action_log()))
+
+
+def purchase_attribution(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """For every good ordered, the buyer's last click on it before the order."""
+    s = _shop(spark, shop_dir)
+    return ck.purchase_attribution(ck.distinct_clicks(s.action_log()), s.orders(), s.order_items())
+
+
+def purchase_funnel(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Per good, how many customers browse, fill the cart and order, and how fast."""
+    s = _shop(spark, shop_dir)
+    return ck.purchase_funnel(ck.distinct_clicks(s.action_log()), s.orders(), s.order_items())
+
+
+def sales_rollup(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Sales by category, good and month, with all subtotals."""
+    s = _shop(spark, shop_dir)
+    return sales_with_subtotals(s.orders(), s.order_items(), s.goods())
+
+
 # --- judging and ranking the recall lists -----------------------------------------
 
 
