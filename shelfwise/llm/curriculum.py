@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.removal import free_name
 from shelfwise.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,8 +61,9 @@ def _laid_out(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``place`` is a hash from 0 up to 2**63.  Sums run over its ranges first and then within each
     range, so that no group has to fit in one task.
     """
-    rows = rows.withColumn("_range", F.shiftright("place", 63 - _RANGE_BITS))
     keys, before = [*groups, "_range"], (Window.unboundedPreceding, -1)
+    # Dealt anew, as rows that a join has dealt by group alone would stay together.
+    rows = rows.withColumn("_range", F.shiftright("place", 63 - _RANGE_BITS)).repartition(*keys)
     ranges = rows.groupBy(keys).agg(F.sum("size").alias("_size"))
     first = F.coalesce(F.sum("_size").over(Window.partitionBy(*groups).orderBy("_range").rowsBetween(*before)), F.lit(0))
     inside = F.coalesce(F.sum("size").over(Window.partitionBy(*keys).orderBy("place", "doc_id").rowsBetween(*before)), F.lit(0))
@@ -124,6 +126,7 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     Rows are range-partitioned and sorted by training time, so reading the written files in
     order follows the curriculum.  All columns of ``docs`` are kept and none is added.
     """
-    plan = plan_mix(docs, **options).select(F.col("doc_id").alias("_mix_id"), F.explode("positions").alias("_mix_at"))
-    mixed = docs.join(plan, F.col("doc_id") == F.col("_mix_id"))
-    return mixed.repartitionByRange("_mix_at").sortWithinPartitions("_mix_at", "_mix_id").drop("_mix_at", "_mix_id")
+    key, at = free_name(docs, "mix_id"), free_name(docs, "mix_at")
+    plan = plan_mix(docs, **options).select(F.col("doc_id").alias(key), F.explode("positions").alias(at))
+    mixed = docs.join(plan, F.col("doc_id") == F.col(key))
+    return mixed.repartitionByRange(at).sortWithinPartitions(at, key).drop(at, key)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from shelfwise.llm.removal import free_name
 from shelfwise.llm.textbatch import mix, text_pieces, token_hashes
 from shelfwise.session import ensure_checkpoint_dir
 
@@ -28,30 +29,38 @@ _REPEAT = np.uint64(0x5851F42D4C957F2D)
 _STEP = 1 << 20  # noisy weights are ranked in steps of 2**-20
 
 
-def _ngrams(starts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket, text number) of each token and each pair of neighbouring tokens.
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bucket, text number) of each token and each pair of neighbouring tokens, in blocks.
 
     A token equal to one of the two before it counts as a sign of its own,
     "repeat", so that stuttering text looks alike whatever word it repeats.
     """
-    token, text = token_hashes(starts, data)
-    repeat = np.zeros(len(token), bool)
-    for back in (1, 2):
-        repeat[back:] |= (token[back:] == token[:-back]) & (text[back:] == text[:-back])
-    token = np.where(repeat, _REPEAT, token)
-    inside = text[1:] == text[:-1]
-    pairs = mix(token[:-1] * np.uint64(3) + token[1:])[inside]
-    return (np.r_[token, pairs] >> np.uint64(64 - 14)).astype(np.int64), np.r_[text, text[1:][inside]]
+    last, before = -1, np.zeros(0, np.uint64)
+    for row, starts, data in text_pieces(texts):
+        token, text = token_hashes(starts, data)
+        if row != last:
+            before = before[:0]
+        # A long text comes in pieces; the four tokens before show which of the next repeat, and what stands before them.
+        old = len(before)
+        token, text = np.r_[before, token], np.r_[np.zeros(old, np.int64), text]
+        last, before = row, token[-4:].copy()
+        repeat = np.zeros(len(token), bool)
+        for back in (1, 2):
+            repeat[back:] |= (token[back:] == token[:-back]) & (text[back:] == text[:-back])
+        token = np.where(repeat, _REPEAT, token)
+        inside = text[1:] == text[:-1]
+        inside[: max(0, old - 1)] = False
+        pairs = mix(token[:-1] * np.uint64(3) + token[1:])[inside]
+        yield (np.r_[token[old:], pairs] >> np.uint64(64 - 14)).astype(np.int64), row + np.r_[text[old:], text[1:][inside]]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, BUCKETS), np.int64)
     for batch in batches:
         target = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), bool)
-        for row, starts, data in text_pieces(batch.column(0)):
-            bucket, text = _ngrams(starts, data)
+        for bucket, text in _ngrams(batch.column(0)):
             counts[0] += np.bincount(bucket, minlength=BUCKETS)
-            counts[1] += np.bincount(bucket[target[row + text]], minlength=BUCKETS)
+            counts[1] += np.bincount(bucket[target[text]], minlength=BUCKETS)
     used = np.flatnonzero(counts[0])
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, counts[0][used], counts[1][used])], ["bucket", "raw", "target"])
 
@@ -82,14 +91,14 @@ def log_weights(docs: DataFrame, log_ratios: np.ndarray, keep: Sequence[str], na
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = np.zeros(batch.num_rows)
-            for row, starts, data in text_pieces(batch.column(0)):
-                bucket, text = _ngrams(starts, data)
-                total[row : row + len(starts)] += np.bincount(text, log_ratios[bucket], len(starts))
+            for bucket, text in _ngrams(batch.column(0)):
+                total += np.bincount(text, log_ratios[bucket], len(total))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(total)], [*keep, name])
 
-    kept = docs.select(*keep)
+    kept = docs.select(*(F.col(f"`{c}`") for c in keep))
     schema = StructType([*kept.schema.fields, StructField(name, DoubleType())])
-    return docs.select(F.col("text").alias("_scored_text"), *keep).mapInArrow(score, schema)
+    # Numbered, as a column with a dot in its name cannot go to Python.
+    return docs.select("text", *(F.col(f"`{c}`") for c in keep)).toDF(*(f"c{i}" for i in range(len(keep) + 1))).mapInArrow(score, schema)
 
 
 def gumbel(key: Column | str, seed: int) -> Column:
@@ -203,4 +212,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, k: int | None = None, **option
     Texts are scored again where they lie, which costs less than to shuffle them to their scores.
     """
     selection, _ = fit_selection(docs, labels, k, **options)
-    return log_weights(docs, selection.log_ratios, docs.columns, "_log_weight").where(selection.drawn("_log_weight")).drop("_log_weight")
+    name = free_name(docs, "log_weight")
+    return log_weights(docs, selection.log_ratios, docs.columns, name).where(selection.drawn(name)).drop(name)

@@ -8,22 +8,25 @@ from all others.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.textbatch import mix, text_pieces
+from shelfwise.session import stored
 
 UNKNOWN = "und"
 GRAMS = (1, 2, 3, 4)
 _BUCKET_BITS = 14
 _ROWS_AT_ONCE = 512
-_letter = re.compile(r"[^\W\d_]").search
+_PARTS = 16
+_LETTER = r"\p{L}"
+_letter = regex.compile(_LETTER).search
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
@@ -37,7 +40,7 @@ def presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         some = texts.slice(at, _ROWS_AT_ONCE)
         marks = np.zeros((len(some), 1 << _BUCKET_BITS), np.uint8)
         flat = marks.reshape(-1)
-        for row, starts, data in text_pieces(some):
+        for row, starts, data in text_pieces(some, overlap=max(GRAMS) - 1):
             data = _LOWER[data].astype(np.uint64)
             text = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(data)]))
             gram = np.zeros(len(data), np.uint64)
@@ -77,31 +80,17 @@ class LanguageModel:
         return found, score
 
 
-def fit_model(marks: np.ndarray, languages: np.ndarray, landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
-    """Kernel ridge regression, one language against the rest, on the landmarks' Nystroem sketch.
+def _unit(marks: np.ndarray) -> np.ndarray:
+    return marks / np.sqrt(np.maximum(marks.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
-    The first ``landmarks`` rows are the landmarks.  A text's kernel values are its marks times
-    the landmarks' marks, so both steps fold into one matrix that scores a batch in one product.
-    """
-    names = tuple(sorted(set(languages)))
-    if not names:
-        return LanguageModel((), np.zeros((1 << _BUCKET_BITS, 0), np.float32))
-    unit = marks / np.sqrt(np.maximum(marks.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-    base = unit[:landmarks]
-    kernel, among = unit @ base.T, base @ base.T
-    answers = np.stack([languages == n for n in names], axis=1).astype(float)
-    # Each language weighs the same, however many examples it has.
-    balance = np.sqrt((answers / answers.sum(axis=0)).sum(axis=1))[:, None]
-    left = (kernel * balance).T.astype(float)
-    system = left @ left.T + ridge * among + 1e-9 * np.eye(len(among))
-    return LanguageModel(names, (base.T @ np.linalg.lstsq(system, left @ (answers * balance), rcond=None)[0]).astype(np.float32))
-
-
-def train(docs: DataFrame, per_language: int = 400, seed: int = 3) -> LanguageModel:
-    """Fit on whole texts of ``docs`` with a known ``lang``: at most ``per_language`` of each, chosen by hash.
 
-    Only the packed marks of the chosen texts reach the driver, 2 KB each.
-    """
+def _unpacked(marks: pa.Array) -> np.ndarray:
+    rows = np.frombuffer(b"".join(marks.to_pylist()), np.uint8)
+    return np.unpackbits(rows.reshape(len(marks), -1), axis=1).astype(np.float32)
+
+
+def _examples(docs: DataFrame, per_language: int, seed: int) -> DataFrame:
+    """``marks, lang, place`` of at most ``per_language`` texts of each known language, chosen by hash."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,13 +99,49 @@ def train(docs: DataFrame, per_language: int = 400, seed: int = 3) -> LanguageMo
                 yield pa.RecordBatch.from_arrays([packed, *(c.slice(at, len(packed)) for c in batch.columns[1:])], ["marks", "lang", "place"])
 
     place = F.xxhash64("doc_id", F.lit(seed))
-    known = docs.where(F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}"))).select("doc_id", "lang", place.alias("place"))
-    first = known.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))).where(F.col("rank") <= per_language)
-    chosen = F.broadcast(first.select(F.col("doc_id").alias("_id")).distinct())  # per_language ids of each language at most
-    texts = docs.join(chosen, F.col("doc_id") == F.col("_id"), "left_semi").where(F.col("lang").isNotNull()).select("text", "lang", place.alias("place"))
-    rows = sorted(texts.mapInArrow(mark, "marks binary, lang string, place long").collect(), key=lambda r: (r["place"], r["lang"], r["marks"]))
-    marks = np.unpackbits(np.frombuffer(b"".join(bytes(r["marks"]) for r in rows), np.uint8).reshape(len(rows), -1), axis=1)
-    return fit_model(marks.astype(np.float32), np.array([r["lang"] for r in rows], object))
+    known = docs.where(F.col("lang").isNotNull() & F.rlike("text", F.lit(_LETTER)))
+    first = known.select("doc_id", "lang", place.alias("place"))
+    # The first of each part of a language, then the first of those: a frequent language does not meet in one task.
+    for keys in (["lang", F.pmod("place", F.lit(_PARTS))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("place", "doc_id"))
+        first = first.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
+    chosen = F.broadcast(first.select(F.col("doc_id").alias("_chosen")).distinct())  # per_language ids of each language at most
+    texts = known.select("doc_id", "text", "lang").join(chosen, F.col("doc_id") == F.col("_chosen"), "left_semi")
+    return texts.select("text", "lang", place.alias("place")).mapInArrow(mark, "marks binary, lang string, place long")
+
+
+def train(docs: DataFrame, per_language: int = 400, seed: int = 3, landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
+    """Fit on whole texts of ``docs`` with a known ``lang``: at most ``per_language`` of each, chosen by hash.
+
+    Kernel ridge regression, one language against the rest, on the similarity to ``landmarks`` of these texts.  The executors
+    add up the products of similarities; only those sums and the landmarks reach the driver.  A text's similarities are
+    its marks times the landmarks' marks, so both steps fold into one matrix that scores a batch in one
+    product.  Without any known language, every text will be ``und``.
+    """
+    order = ["place", "lang", "marks"]
+    examples = stored(_examples(docs, per_language, seed), "language_examples")
+    counts = {row["lang"]: row["count"] for row in examples.groupBy("lang").count().collect()}
+    names = tuple(sorted(counts))
+    if not names:
+        return LanguageModel((), np.zeros((1 << _BUCKET_BITS, 0), np.float32))
+    marked = examples.orderBy(*order).limit(landmarks).select("marks").toArrow()["marks"].combine_chunks()
+    base = _unit(_unpacked(marked))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(base), len(base) + len(names)))
+        for batch in batches:
+            similar = (_unit(_unpacked(batch.column(0))) @ base.T).astype(float)
+            languages = batch.column(1).to_pylist()
+            answers = np.array([[name == n for n in names] for name in languages], float)
+            # Each language weighs the same, however many examples it has.
+            weighed = similar / np.array([[counts[name]] for name in languages])
+            total += weighed.T @ np.concatenate([similar, answers], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    dealt = examples.repartition(_PARTS, "place").sortWithinPartitions(*order).select("marks", "lang")
+    total = sum(np.frombuffer(row["total"]) for row in dealt.mapInArrow(add_up, "total binary").collect()).reshape(len(base), -1)
+    system = total[:, : len(base)] + ridge * (base @ base.T) + 1e-9 * np.eye(len(base))
+    return LanguageModel(names, (base.T @ np.linalg.lstsq(system, total[:, len(base) :], rcond=None)[0]).astype(np.float32))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

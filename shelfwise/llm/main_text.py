@@ -7,6 +7,7 @@ be labelled by hand.  The trees then judge every block of every page, marked or
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,6 +39,7 @@ _ENDS["body"] = ("head",)
 _IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _HOLDERS = frozenset("article aside body div dl footer form header main nav ol section table td th ul".split())
 _tokens = re.compile(r"[a-z0-9]+").findall
+_comment_end = re.compile("--!?>").search
 FEATURES = (
     "content", "clutter", "content_above", "clutter_above", "depth", "chars", "links", "commas", "subtree_chars", "subtree_links",
     "subtree_density", "siblings", "sibling_chars", "place", "heading", "item",
@@ -57,12 +59,19 @@ class Page(HTMLParser):
         self.elements, self.text, self.linked = [1], [0], [0]
         self.pieces: list[tuple[int, list[str]]] = [(0, [])]
         self._open: list[tuple[str, int]] = [("page", 0)]  # tag, and its block
+        # How many elements of each tag are open: in all, and from each open holder on.
+        self._count: Counter[str] = Counter()
+        self._within: list[Counter[str]] = [Counter()]
         self._silent = self._links = 0
         self.feed(html or "")
         self.close()
 
     def _pop(self, to: int) -> None:
-        for tag, _ in self._open[to:]:
+        for tag, _ in reversed(self._open[to:]):
+            self._count[tag] -= 1
+            self._within[-1][tag] -= 1
+            if tag in _HOLDERS:
+                self._within.pop()
             self._silent -= tag in _SILENT
             self._links -= tag == "a"
         block = self._open[-1][1]
@@ -73,13 +82,9 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._open[-1][0] == "head" and tag not in _IN_HEAD:
             self._pop(len(self._open) - 1)
-        if ends := _ENDS.get(tag):
-            for k in range(len(self._open) - 1, 0, -1):
-                if self._open[k][0] in ends:
-                    self._pop(k)
-                    break
-                if self._open[k][0] in _HOLDERS:
-                    break
+        ends = _ENDS.get(tag, ())
+        if any(self._within[-1][t] for t in ends):
+            self._pop(next(k for k in range(len(self._open) - 1, 0, -1) if self._open[k][0] in ends))
         block = self._open[-1][1]
         self.elements[block] += 1
         if tag in _VOID:
@@ -102,15 +107,32 @@ class Page(HTMLParser):
         self._silent += tag in _SILENT
         self._links += tag == "a"
         self._open.append((tag, block))
+        if tag in _HOLDERS:
+            self._within.append(Counter())
+        self._count[tag] += 1
+        self._within[-1][tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self._open) - 1, 0, -1):
-            if self._open[k][0] == tag:
-                self._pop(k)
-                break
+        if self._count[tag]:
+            self._pop(next(k for k in range(len(self._open) - 1, 0, -1) if self._open[k][0] == tag))
+
+    # The whole page is fed at once, so a comment or declaration without an end goes on to the end of the page.
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = _comment_end(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i: int) -> int:
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
+    def parse_endtag(self, i: int) -> int:
+        return super().parse_endtag(i) if self.rawdata.find(">", i) >= 0 else len(self.rawdata)
+
+    parse_pi = parse_bogus_comment = parse_html_declaration
 
     def handle_data(self, data: str) -> None:
         if self._open[-1][0] == "head" and data.strip():
@@ -231,7 +253,7 @@ def train(pages: DataFrame, example_pages: int = EXAMPLE_PAGES, seed: int = 11)
 
     marked = pages.where(F.rlike(F.lower("html"), F.lit("<(article|main)[ >]"))).select("page_id", F.xxhash64("page_id", F.lit(seed)).alias("place"))
     chosen = F.broadcast(marked.orderBy("place", "page_id").limit(example_pages).select(F.col("page_id").alias("_id")).distinct())
-    html = pages.join(chosen, F.col("page_id") == F.col("_id"), "left_semi").select("html")
+    html = pages.select("page_id", "html").join(chosen, F.col("page_id") == F.col("_id"), "left_semi").select("html")
     blocks = html.mapInArrow(examples, "row array<double>, label double").select(array_to_vector("row").alias("features"), "label", F.xxhash64("row", "label").alias("place"))
     blocks = blocks.coalesce(1).sortWithinPartitions("place").select("features", "label").cache()  # a few hundred pages
     try:

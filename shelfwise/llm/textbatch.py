@@ -35,13 +35,14 @@ def column_bytes(column: pa.Array) -> np.ndarray:
     return _text_bytes(column)[1]
 
 
-def text_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_pieces(column: pa.Array, size: int = PIECE_BYTES, overlap: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, starts, bytes) pieces of about ``size`` bytes that cover every text of ``column``.
 
     ``starts`` holds where each row's text begins in ``bytes``.  Short texts share a
     piece.  A text longer than ``size`` comes as several pieces of its own, cut
     after white space (or, in an endless word, after a whole character), so memory
-    does not grow with the longest text.  A null is an empty text.
+    does not grow with the longest text; each piece of it but the first begins with the ``overlap`` bytes
+    before.  A null is an empty text.
     """
     offsets, data = _text_bytes(column)
     row = 0
@@ -59,7 +60,7 @@ def text_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int
                     if not len(cuts):
                         cuts = np.flatnonzero((data[stop - 3 : stop + 1] & 0xC0) != 0x80)[-1:] - 4 + len(tail)
                     stop += int(cuts[-1]) + 1 - len(tail)
-                yield row, np.zeros(1, np.int64), data[start:stop]
+                yield row, np.zeros(1, np.int64), data[max(start - overlap, offsets[row]) : stop]
                 start = stop
         row = end
 

@@ -26,6 +26,7 @@ RULES: Sequence[Rule] = (
     ("block", "com/de/"),
 )
 LABELLED_ROWS = 10_000
+_PARTS = 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -117,12 +118,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, labelled: DataFr
     suffixes = known.groupBy("suffix").agg(F.count("*").alias("pages")).join(blocked, "suffix", "left").select(
         F.col("suffix").alias("_suffix"), F.log2(F.col("pages") + 1.0).alias("suffix_pages"),
         ((F.coalesce("blocked", F.lit(0)) + 5 * usual) / (F.coalesce("seen", F.lit(0)) + 5)).alias("suffix_blocked"),
+        F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("_part"),  # most URLs may share one suffix
     )
     names = [*lexical_features(F.lit(""), F.lit(""), F.lit("")), "suffix_pages", "suffix_blocked"]
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
 
     def vectors(rows: DataFrame) -> DataFrame:
-        full = rows.join(suffixes, F.col("suffix") == F.col("_suffix"), "left").drop("_suffix")
+        part = F.pmod(F.xxhash64("_url"), F.lit(_PARTS)) == F.col("_part")
+        full = rows.join(suffixes, (F.col("suffix") == F.col("_suffix")) & part, "left").drop("_suffix", "_part")
         return assembler.transform(full.fillna(0.0, names))
 
     if len(labels) == 2:

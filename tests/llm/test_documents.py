@@ -5,11 +5,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm import benchmark_leaks, curriculum, idcoder, importance, language, simhash, tokenfiles
+from shelfwise.llm import benchmark_leaks, curriculum, idcoder, importance, language, simhash, textbatch, tokenfiles
 from shelfwise.llm.components import components
 from shelfwise.llm.removal import without
 
@@ -152,10 +153,65 @@ def test_leaks_match_exact_containment(spark, odd):
         (4, "x " + " ".join(words[30:38]) + "."), (5, "Short item!"), (6, "a short item"), (7, None),
     ]
     found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 5), (2, 1), (2, 5), (3, 1), (3, 5), (4, 2), (5, 3)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 5), (2, 1), (2, 5), (3, 1), (3, 5), (4, 2), (5, 3), (6, 3)}
     assert benchmark_leaks.find_leaks(odd, odd.select(F.col("doc_id").alias("item_id"), "text").limit(0)).count() == 0
 
 
+def test_leaks_of_random_texts_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    signs = np.array([*"abcdefgh", *"漢字仮名"])
+
+    def text(size):
+        return "".join(s if s > "z" else f" {s} " for s in rng.choice(signs, size))
+
+    def runs(text, n):
+        found = re.findall(r"[漢字仮名]|[a-z]+", text)
+        return {tuple(found[i : i + n]) for i in range(len(found) - n + 1)}
+
+    items = {k: text(1 + k % 9) for k in range(60)}
+    docs = {k: text(k) + "".join(items[i] for i in rng.choice(60, 3)) + text(5000 if k == 7 else 5) for k in range(80)}
+    expected = set()
+    for i, item in items.items():
+        n = min(5, 1 + i % 9)
+        expected |= {(d, i) for d, t in docs.items() if len(runs(item, n) & runs(t, n)) >= 0.8 * len(runs(item, n))}
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    rows = [(r.doc_id, r.item_id) for r in found.collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_language_without_letters_or_examples(spark, documents):
+    # Made up: numbers and signs that are no letters.
+    odd = spark.createDataFrame([(1, "½ ²"), (2, "①"), (3, "12 _ !"), (4, "ß")], "doc_id long, text string").withColumns({"lang": F.lit(None).cast("string"), "_id": F.lit(1)})
+    assert [r.lang_pred == "und" for r in language.identify(odd, language.train(documents)).orderBy("doc_id").collect()] == [True, True, True, False]
+    for nothing in (odd, odd.limit(0)):
+        rows = language.identify(odd, language.train(nothing)).collect()
+        assert {(r.lang_pred, r.score) for r in rows} == {("und", 0.0)}
+
+
+def test_long_texts_lose_nothing_between_pieces():
+    text, short = pa.array(["ab! cd ef " * 40]), 64
+    whole = importance._ngrams(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(importance, "text_pieces", lambda column: textbatch.text_pieces(column, short))
+        parts = [np.bincount(np.concatenate([b for b, _ in blocks]), minlength=importance.BUCKETS) for blocks in (whole, importance._ngrams(text))]
+        patch.setattr(language, "text_pieces", lambda column, overlap: textbatch.text_pieces(column, short, overlap))
+        pieced = next(language.presence(text))[1]
+    assert (parts[0] == parts[1]).all() and (pieced == next(language.presence(text))[1]).all()
+
+
+@pytest.fixture()
+def clashing(documents):
+    names = ("_id", "_log_weight", "log_weight", "_mix_at", "mix_at", "_mix_id", "_removed_id", "a.b")
+    return documents.select("*", *(F.lit("x").alias(c) for c in names))
+
+
+def test_columns_named_like_those_inside_stay(spark, small_dir, clashing):
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    for kept in (importance.keep_good(clashing, labels), curriculum.mix(clashing), without(clashing, spark.createDataFrame([(1,)], "doc_id long"))):
+        assert kept.columns == clashing.columns and {r["a.b"] for r in kept.select("`a.b`").distinct().collect()} == {"x"}
+    assert language.identify(clashing, language.train(clashing)).count() == clashing.count()
+
+
 def test_language_of_held_out_documents(documents, odd):
     held_out = F.col("doc_id") % 4 == 0
     model = language.train(documents.where(~held_out))

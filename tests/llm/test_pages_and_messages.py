@@ -1,5 +1,7 @@
 """Vector, message, URL and page operators on small made-up rows."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +122,28 @@ def test_main_text_without_examples(spark):
 @pytest.mark.parametrize("text, levels", [("a\n> b\n>> c", [0, 1, 2]), (None, []), ("> > x", [2])])
 def test_quote_levels(text, levels):
     assert [level for level, _ in quotes.quote_levels(text)] == levels
+
+
+# Made-up pages with declarations and comments that are malformed or never end.
+@pytest.mark.parametrize("mess", ["<![ endif]>", "<![foo>", "<!>", "<!-->", "<!--->", "<!-- a --!>", "<?php x ?>", "<![CDATA[ x ]]", "<!DOCTYPE", "<!-- <p>never closed", "<? open", "</ x", "<![if"])
+def test_malformed_declarations_are_no_text(mess):
+    page = main_text.Page(f"<p>Before.</p>{mess}")
+    assert "".join(part for _, parts in page.pieces for part in parts).split()[:1] == ["Before."]
+    assert "never" not in str(page.pieces)
+    after = main_text.Page(f"<p>Before.</p>{mess}<p>After.</p>")
+    if mess.endswith(">"):
+        assert "".join(part for _, parts in after.pieces for part in parts) == "Before.After."
+
+
+@pytest.mark.parametrize("unit", ["<b>", "<div>", "<p><td>", "<li><div>"])
+def test_unclosed_and_stray_tags_take_time_in_proportion(unit):
+    start = time.monotonic()
+    main_text.Page(unit * 50_000 + "</i>" * 50_000 + "<hr>" * 50_000 + "text")
+    assert time.monotonic() - start < 20
+
+
+def test_one_malformed_page_does_not_stop_the_others(spark):
+    rows = [(k, "u", f"<nav>x</nav><article><p>Text {k}.</article>" + ("<![ endif]>" if k == 3 else "")) for k in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("_id", F.lit(1))
+    got = main_text.extract(pages, main_text.train(pages)).orderBy("page_id").collect()
+    assert [r.text for r in got] == [f"Text {k}." for k in range(6)]
