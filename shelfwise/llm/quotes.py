@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.asof import latest_before
 from shelfwise.operators.numbering import group_row_number
 from shelfwise.session import ensure_checkpoint_dir
 
@@ -74,7 +75,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     ``messages`` has the whole numbers ``message_id`` and ``sent_at`` and a ``text``; other columns are ignored.
     A message answers the earlier one that says what it quotes.  A match of all that is quoted,
     together with what that quotes in turn, counts before one of the quoted text alone, and that before one
-    of a paragraph; then the passage that the fewest messages have counts, and of these messages the earliest.
+    of a paragraph; then the passage that the fewest messages have counts, and of these messages the last before the reply.
     ``thread_id`` is the first message of the thread, ``depth`` the number of replies down to
     this one, and ``position`` counts a thread's messages from 1, every message after the one it answers.
     ``text`` is without quotes.
@@ -82,8 +83,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     A message that quotes nothing known starts a thread; so does an empty or null text.  Of rows with the same
     ``message_id`` the earliest, then the smallest text, counts.  A null ``sent_at`` counts as the latest.
 
-    Messages that say the same meet in one row before the join, so a common phrase links each
-    reply once, however many messages contain it.
+    Each quoted passage finds one message only, however many say the same, and a common
+    phrase is split over tasks.
     """
     ensure_checkpoint_dir(messages.sparkSession)
     sent = F.coalesce(F.col("sent_at").cast("long"), F.lit((1 << 63) - 1))
@@ -92,10 +93,12 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     read = read.join(first.select("id", "m.sent"), F.col("message_id") == F.col("id")).drop("id").checkpoint()
 
     place = F.struct("sent", "message_id")
-    said = read.select(place.alias("place"), F.explode("says").alias("s")).groupBy("s.key", "s.kind").agg(F.min("place").alias("source"), F.count("*").alias("sayers"))
-    asked = read.select(place.alias("place"), F.explode("quotes").alias("q")).select("place", F.col("q.key").alias("_key"), F.col("q.kind").alias("_kind"))
-    found = asked.join(said, (F.col("key") == F.col("_key")) & (F.col("kind") == F.col("_kind"))).where("source < place")
-    best = F.min(F.struct("kind", "sayers", "source", "key"))
+    said = read.select(place.alias("place"), F.explode("says").alias("s")).select("s.*", "place", F.col("place").alias("source"))
+    asked = read.select(place.alias("place"), F.explode("quotes").alias("q")).select("q.*", "place")
+    found = latest_before(asked, said, ["key", "kind"], "place", "source", or_equal=False).where("source IS NOT NULL")
+    sayers = said.groupBy(F.col("key").alias("_key"), F.col("kind").alias("_kind")).agg(F.count("*").alias("sayers"))
+    found = found.join(sayers, (F.col("key") == F.col("_key")) & (F.col("kind") == F.col("_kind")))
+    best = F.max(F.struct(-F.col("kind"), -F.col("sayers"), "source"))
     parents = found.groupBy(F.col("place.message_id").alias("_id")).agg(best["source"]["message_id"].alias("parent_id"))
 
     linked = read.join(parents, F.col("message_id") == F.col("_id"), "left").select("message_id", "sent", "text", "parent_id").checkpoint()

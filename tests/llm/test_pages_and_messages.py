@@ -58,6 +58,19 @@ def test_threads_from_quotes(spark):
     assert {r.message_id: r.text for r in rows}[11] == "Yes, at noon."
 
 
+def test_conversations_with_the_same_opening_stay_apart(spark):
+    # Made-up mail: a thousand conversations that begin alike, each with three replies.
+    mail = []
+    for k in range(1000):
+        turns = ["Hello, can you help me?", "Of course. What is it?", f"My order {k} is late.", "Sorry about that."]
+        for n, turn in enumerate(turns):
+            quotes_ = f"\n> {turns[n - 1]}" if n else ""
+            mail.append((10 * k + n, 4 * k + n, turn + quotes_))
+    rows = quotes.build_conversations(spark.createDataFrame(mail, "message_id long, sent_at long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {10 * k + n: 10 * k + n - 1 if n else None for k in range(1000) for n in range(4)}
+    assert len({r.thread_id for r in rows}) == 1000
+
+
 def test_url_rules(spark):
     urls = [
         "https://A.Example.ORG/es/1?x=/en/", "http://example.org/en/12", "http://example.org/en/2#a", "http://notexample.com/de/", "http://com.net/de/1",
