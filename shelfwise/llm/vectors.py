@@ -1,7 +1,9 @@
-"""Near-duplicate embeddings: every two vectors of a label are compared, in blocks spread over tasks.
+"""Near-duplicate embeddings by sorted projection passes.
 
-Orders and hashes that bring near vectors together miss some of them, the more the denser a label
-is.  Comparing all misses none; the work grows with the square of a label's distinct vectors.
+Each pass orders a label's vectors by a row of random hashes, written one after the other: the sides of
+random planes on which a vector lies.  Vectors at a small angle agree on many of them and
+come to lie close together in some pass, where each is compared with its neighbours.  Passes go on in every label
+until they bring next to nothing new, so a crowded label gets more of them.
 """
 
 from __future__ import annotations
@@ -15,8 +17,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
 from shelfwise.llm.groups import whole_groups
+from shelfwise.operators.numbering import group_row_number
 from shelfwise.session import ensure_checkpoint_dir
 
+_HASHES = 62
 _TILE = 1024
 
 
@@ -28,17 +32,42 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _compared(nodes: DataFrame, cosine: float, block: int) -> DataFrame:
+def _blocks_of_all(nodes: DataFrame, block: int) -> DataFrame:
+    """Each kind's rows dealt into blocks of about ``block``, to be compared with all blocks of the kind."""
+    sizes = nodes.groupBy(F.col("kind").alias("_kind")).agg(F.ceil(F.count("*") / block).alias("blocks"))
+    rows = nodes.join(sizes, F.col("kind") == F.col("_kind")).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    return rows.withColumns({"low": F.lit(0).cast("long"), "high": F.col("blocks") - 1})
+
+
+def _blocks_in_order(nodes: DataFrame, passes: range, window: int, seed: int) -> DataFrame:
+    """For each of ``passes``, each kind's rows in that order, cut into blocks of ``window``, to be compared with the blocks beside."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = 1 << np.arange(_HASHES - 1, -1, -1)
+        for batch in batches:
+            rows = _matrix(batch.column(2))
+            for number in passes:
+                planes = np.random.default_rng([seed, number]).normal(size=(_HASHES, rows.shape[1])).T
+                hashes = ((rows @ planes) > 0) @ powers
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([number] * len(rows), pa.int32()), pa.array(hashes)], ["kind", "node", "pass", "hashes"])
+
+    projected = nodes.select("kind", "node", "vector").mapInArrow(run, "kind long, node long, pass int, hashes long")
+    placed = group_row_number(projected, ["pass", "kind"], [F.col("hashes"), F.col("node")], name="at")
+    own = F.floor((F.col("at") - 1) / window)
+    placed = placed.select(F.xxhash64("kind", "pass").alias("kind"), F.col("node").alias("_node"), own.alias("own"))
+    placed = placed.join(nodes.select("node", "copies", "vector"), F.col("node") == F.col("_node"))
+    return placed.withColumns({"low": F.greatest(F.col("own") - 1, F.lit(0)), "high": F.col("own") + 1})
+
+
+def _compared(rows: DataFrame, cosine: float) -> DataFrame:
     """``a, b, links``: how many vectors each ``a`` is near to, copies counted, and links ``a, b`` that join what is near.
 
-    A label's vectors are dealt into blocks of about ``block`` rows, and every pair of blocks is a task of
-    its own.  A row has either ``links`` or ``b``; an ``a`` has one row with ``links`` per task.  Of the links within
+    ``rows`` have their ``kind``, their ``own`` block and the blocks from ``low`` to ``high`` to compare it with; every pair of blocks is a task of
+    its own.  A row of the result has either ``links`` or ``b``; an ``a`` has one row with ``links`` per task.  Of the links within
     a task only as many come out as it takes to hold its vectors together, so a crowd
     gives no more of them than it has members.
     """
-    sizes = nodes.groupBy(F.col("kind").alias("_kind")).agg(F.ceil(F.count("*") / block).alias("blocks"))
-    rows = nodes.join(sizes, F.col("kind") == F.col("_kind")).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.withColumn("other", F.explode(F.sequence("low", "high")))
     task = F.xxhash64("kind", F.least("own", "other"), F.greatest("own", "other"))
     rows = rows.select(task.alias("task"), "own", "other", "node", "copies", "vector").repartition("task").sortWithinPartitions("task", "own")
 
@@ -82,7 +111,36 @@ def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.98, block: int = 8192) -> DataFrame:
+def _groups_by_passes(nodes: DataFrame, cosine: float, passes: int, window: int, news: float, seed: int) -> DataFrame:
+    """``node, component`` of vectors that verified links hold together, from as many rounds of ``passes`` as each kind needs.
+
+    A kind is settled when at most the share ``news`` of a round's links joins what was apart before.
+    """
+    # Up to one window, a single pass compares all.
+    large = nodes.groupBy(F.col("kind").alias("_kind")).count().where(F.col("count") > window).select("_kind").checkpoint()
+    small = nodes.join(large, F.col("kind") == F.col("_kind"), "left_anti")
+    links = _compared(_blocks_in_order(small, range(1), window, seed), cosine).where("b IS NOT NULL").select("a", "b").checkpoint()
+    groups, start = components(links).checkpoint(), 0
+    while not large.isEmpty():
+        open_ = nodes.join(large, F.col("kind") == F.col("_kind"), "left_semi")
+        turn = range(start, start + passes)
+        found = _compared(_blocks_in_order(open_, turn, window, seed), cosine).where("b IS NOT NULL").select("a", "b").checkpoint()
+        judged = found.join(nodes.select(F.col("node").alias("_node"), "kind"), F.col("a") == F.col("_node"))
+        for side in ("a", "b"):
+            known = groups.select(F.col("node").alias(f"_{side}"), F.col("component").alias(f"_of_{side}"))
+            judged = judged.join(known, F.col(side) == F.col(f"_{side}"), "left")
+        new = F.coalesce(F.col("_of_a") != F.col("_of_b"), F.lit(True)).cast("int")
+        unsettled = judged.groupBy(F.col("kind").alias("_kind")).agg(F.avg(new).alias("new")).where(F.col("new") > news).select("_kind")
+        # The first round has nothing to be judged by.
+        large = unsettled.checkpoint() if start else large
+        links = links.unionByName(found)
+        groups, start = components(links).checkpoint(), start + passes
+    return groups
+
+
+def near_duplicates(
+    vectors: DataFrame, cosine: float = 0.98, passes: int = 6, window: int = 2048, news: float = 0.002, exact: bool = False, block: int = 8192, seed: int = 29
+) -> DataFrame:
     """Link vectors of the same label at a small angle: ``vec_id, n_links, component_id, kept``.
 
     Two vectors link if their labels are equal and not null and their cosine, in double precision, is
@@ -91,8 +149,14 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, block: int = 8192)
     are null, empty, zero, or hold nulls or non-finite numbers link with nothing, nor do vectors of different
     lengths.  Every row comes back once; columns besides ``vec_id``, ``label`` and ``embedding`` are ignored.
 
-    Equal vectors are one row until the end, so any number of copies costs one comparison.  ``block`` is
-    how many vectors a task holds against as many others; it does not change the result.
+    Equal vectors are one row until the end, so any number of copies costs one comparison.  In each pass a vector is
+    compared with at least ``window`` neighbours on either side.  Rounds of ``passes`` go on in a label until at most the share ``news`` of
+    the links found joins what was apart; a near pair stays apart only if it misses all windows and no chain
+    of other links joins it.  Within a component every two vectors are compared, so all its links are counted.
+
+    With ``exact``, every two vectors of a label are compared instead, and no pair is missed; that work grows with the
+    square of a label's vectors.  ``block`` is how many vectors a task then holds against as many others, here and within components; it
+    does not change the result.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     numbers = F.col("embedding").cast("array<double>")
@@ -105,8 +169,13 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, block: int = 8192)
     same = ["kind", "h1", "h2"]
     nodes = marked.where("kind IS NOT NULL").groupBy(same).agg(F.min(F.struct("vec_id", F.col("embedding").cast("array<double>").alias("vector"))).alias("first"), F.count("*").alias("copies"))
     nodes = nodes.select(*same, F.col("first.vec_id").cast("long").alias("node"), "first.vector", "copies").checkpoint()
-    found = _compared(nodes, cosine, block).checkpoint()
-    groups = components(found.where("b IS NOT NULL").select("a", "b"))
+    if exact:
+        found = _compared(_blocks_of_all(nodes, block), cosine).checkpoint()
+        groups = components(found.where("b IS NOT NULL").select("a", "b"))
+    else:
+        groups = _groups_by_passes(nodes, cosine, passes, window, news, seed)
+        inside = nodes.drop("kind").join(groups.select(F.col("node").alias("_node"), F.col("component").alias("kind")), F.col("node") == F.col("_node"))
+        found = _compared(_blocks_of_all(inside.drop("_node"), block), cosine)
     links = found.where("b IS NULL").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     settled = nodes.join(groups, "node", "left").join(links, "node", "left")
     settled = settled.select(

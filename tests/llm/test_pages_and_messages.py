@@ -40,11 +40,28 @@ def test_no_link_is_missed_in_a_dense_label(spark):
     while (lower := np.where(near, component, len(rows)).min(axis=1)).tolist() != component.tolist():
         component = lower
     for block in (700, 8192):
-        got = vectors.near_duplicates(data, block=block).orderBy("vec_id").toPandas()
+        got = vectors.near_duplicates(data, exact=True, block=block).orderBy("vec_id").toPandas()
         assert got["n_links"].tolist() == (near.sum(axis=1) - 1).tolist()
         assert got["component_id"].tolist() == component.tolist()
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_sorted_passes_find_nearly_all_links(spark, crowded):
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=64) + rng.normal(scale=0.23, size=(6000, 64)) if crowded else rng.normal(size=(6000, 64))
+    spread = 0.2 * np.linalg.norm(base[:400], axis=1, keepdims=True) / 8 * rng.uniform(0.3, 1, size=(400, 1))
+    rows = np.concatenate([base, base[:400] + spread * rng.normal(size=(400, 64))]).astype(np.float32)
+    unit = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    data = spark.createDataFrame([(k, row.tolist(), 1) for k, row in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    got = vectors.near_duplicates(data, window=300).orderBy("vec_id").toPandas()
+    links, component = got["n_links"].to_numpy(), got["component_id"].to_numpy()
+    assert (links <= near.sum(axis=1)).all() and links.sum() >= 0.95 * near.sum() > 300
+    a, b = np.nonzero(near)
+    assert (component[a] == component[b]).mean() >= 0.95
+
+
 def test_threads_from_quotes(spark):
     # Mail made up for the test.
     mail = [
