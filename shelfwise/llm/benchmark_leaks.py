@@ -29,9 +29,13 @@ def shingles(texts: DataFrame, key: str, lengths: Sequence[int]) -> DataFrame:
     Words are taken in overlapping parts, so that the runs of a long text never lie in one row.
     """
     found = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_words"), F.lit(1)), F.lit(_PART))
-    parts = texts.select(key, found.alias("_words")).where(F.size("_words") > 0)
-    parts = parts.select(key, F.explode(F.transform(starts, lambda i: F.slice("_words", i, _PART + max(lengths) - 1))).alias("_part"))
+
+    def parts_of(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(_PART))
+        return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.slice(words, i, _PART + max(lengths) - 1)))
+
+    # The outer array binds the words to a name; else they would be extracted again for every use.
+    parts = texts.select(key, F.explode(F.transform(F.array(found), parts_of)[0]).alias("_part"))
 
     def runs(length: int) -> Column:
         last = F.least(F.size("_part") - (length - 1), F.lit(_PART))
