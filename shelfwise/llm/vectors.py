@@ -139,7 +139,7 @@ def _groups_by_passes(nodes: DataFrame, cosine: float, passes: int, window: int,
 
 
 def near_duplicates(
-    vectors: DataFrame, cosine: float = 0.98, passes: int = 6, window: int = 2048, news: float = 0.002, exact: bool = False, block: int = 8192, seed: int = 29
+    vectors: DataFrame, cosine: float = 0.98, passes: int = 4, window: int = 4096, news: float = 0.01, exact: bool = False, block: int = 8192, seed: int = 29
 ) -> DataFrame:
     """Link vectors of the same label at a small angle: ``vec_id, n_links, component_id, kept``.
 
