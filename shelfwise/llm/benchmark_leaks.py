@@ -19,7 +19,7 @@ from shelfwise.session import ensure_checkpoint_dir
 _FILTER_BITS = 22
 # Scripts that put no spaces between words; there, every character counts as a word.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_WORD = rf"[{_UNSPACED}&&[\p{{L}}\p{{N}}]]|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+"
+_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]++|[{_UNSPACED}&&[\p{{L}}\p{{N}}]]"
 _PART = 2000
 
 
