@@ -129,7 +129,7 @@ def train(docs: DataFrame, per_language: int = 400, seed: int = 3, landmarks: in
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(base), len(base) + len(names)))
-        for batch in batches:
+        for batch in (b.slice(at, _ROWS_AT_ONCE) for b in batches for at in range(0, len(b), _ROWS_AT_ONCE)):
             similar = (_unit(_unpacked(batch.column(0))) @ base.T).astype(float)
             languages = batch.column(1).to_pylist()
             answers = np.array([[name == n for n in names] for name in languages], float)
