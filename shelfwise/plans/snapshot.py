@@ -26,13 +26,15 @@ from shelfwise.operators import features as fe
 from shelfwise.operators import interactions as ia
 from shelfwise.operators import popularity as pop
 from shelfwise.operators import ranking as rk
+from shelfwise.operators import reach
 from shelfwise.operators import segments as seg
 from shelfwise.operators.baskets import also_bought as goods_bought_together
+from shelfwise.operators.baskets import frequent_baskets as sets_bought_together
 from shelfwise.operators.sales import sales_rollup as sales_with_subtotals
 from shelfwise.operators.validation import input_validation as validation_report
 from shelfwise.plans import ranking, recall
 from shelfwise.plans.schedule import recall_run as run_schedule
-from shelfwise.session import checkpoint_root, stored, work_dir
+from shelfwise.session import checkpoint_root, fresh_dir, stored, work_dir
 from shelfwise.sources import warehouse as wh
 from shelfwise.sources.shop import ParquetShop, shop_before
 from shelfwise.streaming.quarantine import quarantine_log
@@ -360,6 +362,18 @@ def also_bought(spark: SparkSession, shop_dir: str) -> DataFrame:
     return goods_bought_together(s.order_items(), s.goods())
 
 
+def frequent_baskets(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Sets of three or more goods that at least one in a thousand orders contain."""
+    return sets_bought_together(_shop(spark, shop_dir).order_items())
+
+
+def good_reach(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """About how many different customers clicked each good in the last 1, 7 and 30 days of the snapshot."""
+    store = fresh_dir(spark, "good_reach")
+    reach.add_clicks(ck.typed_clicks(_shop(spark, shop_dir).action_log()), store)
+    return reach.good_reach(spark, store, SNAPSHOT_DATE)
+
+
 def recall_overlap(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Per customer, how many goods the hot, segment and ALS lists hold and share."""
     s = _shop(spark, shop_dir)
