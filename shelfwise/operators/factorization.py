@@ -37,8 +37,11 @@ def als_fit(
     checkpoint_dir: str | None = None,
     num_blocks: int = ALS_USER_BLOCKS,
     num_item_blocks: int = ALS_ITEM_BLOCKS,
+    implicit: bool = False,
 ) -> ALSModel:
-    """Fits explicit-feedback ALS to ``(uid, gid, score)`` ratings.
+    """Fits ALS to ``(uid, gid, score)`` ratings.
+
+    Scores are ratings to predict or, if ``implicit``, strengths of interest with confidence 1 + score.
 
     ``checkpoint_dir`` (if given) becomes the context's checkpoint folder;
     otherwise the session's folder is used.  User factors are split into
@@ -57,7 +60,7 @@ def als_fit(
         rank=rank,
         maxIter=max_iter,
         regParam=reg_param,
-        implicitPrefs=False,
+        implicitPrefs=implicit,
         nonnegative=False,
         checkpointInterval=checkpoint_interval,
         seed=seed,

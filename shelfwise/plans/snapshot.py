@@ -30,12 +30,15 @@ from shelfwise.operators import reach
 from shelfwise.operators import segments as seg
 from shelfwise.operators.baskets import also_bought as goods_bought_together
 from shelfwise.operators.baskets import frequent_baskets as sets_bought_together
+from shelfwise.operators.companies import company_name_matches as names_of_one_company
 from shelfwise.operators.sales import sales_rollup as sales_with_subtotals
+from shelfwise.operators.tuning import als_tuning as compare_als_settings
 from shelfwise.operators.validation import input_validation as validation_report
 from shelfwise.plans import ranking, recall
 from shelfwise.plans.schedule import recall_run as run_schedule
 from shelfwise.session import checkpoint_root, fresh_dir, stored, work_dir
 from shelfwise.sources import warehouse as wh
+from shelfwise.sources.clicklog import dated_before
 from shelfwise.sources.shop import ParquetShop, shop_before
 from shelfwise.streaming.quarantine import quarantine_log
 
@@ -327,6 +330,15 @@ def als_holdout_eval(spark: SparkSession, shop_dir: str) -> DataFrame:
     return fz.als_holdout_eval(rating_matrix(spark, shop_dir))
 
 
+def als_tuning(spark: SparkSession, shop_dir: str, split: dt.date = SPLIT_DATE) -> DataFrame:
+    """Factorisation settings, compared by how many goods clicked since ``split`` their lists of before hold."""
+    s = _shop(spark, shop_dir)
+    uids, gids = ia.dense_user_ids(s.customs()), ia.dense_item_ids(s.goods())
+    log = s.action_log()
+    logs = (log.where(dated_before(split)), log.where(~dated_before(split)))
+    return compare_als_settings(*(ia.rating_matrix(part, s.customs(), s.goods(), uids, gids) for part in logs))
+
+
 # --- clicks and sales ----------------------------------------------------------
 
 
@@ -435,6 +447,11 @@ def lr_model_score(spark: SparkSession, shop_dir: str) -> DataFrame:
     return rk.score_with_model(model, examples, keep=("cust_id", "good_id", "label"))
 
 
+def company_name_matches(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Employer names as typed, each with the usual name of its company."""
+    return names_of_one_company(_shop(spark, shop_dir).customs())
+
+
 # --- whole runs and checks --------------------------------------------------
 
 

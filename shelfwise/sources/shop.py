@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import stored
-from shelfwise.sources.clicklog import read_log_lines
+from shelfwise.sources.clicklog import dated_before, read_log_lines
 from shelfwise.sources.jdbc import jdbc_scan
 
 # The shop's tables: customer profiles, catalogue, order headers, order lines
@@ -73,8 +73,7 @@ def shop_before(shop: Shop, day: dt.date) -> TableShop:
     orders = shop.orders()
     orders = orders.where(F.col("ord_time") < F.lit(day).cast(orders.schema["ord_time"].dataType))
     lines = shop.order_items().join(orders.select("ord_id"), "ord_id", "left_semi")
-    file_day = F.regexp_extract("log_file", r"([0-9]{8})\.log$", 1)
-    log = shop.action_log().where((file_day != "") & (file_day < f"{day:%Y%m%d}"))
+    log = shop.action_log().where(dated_before(day))
     tables = {"customs": shop.customs(), "goods": shop.goods(), "shop_orders": orders, "action_log": log}
     return TableShop(shop.spark, tables | {"order_items": stored(lines, "earlier_lines")})
 
