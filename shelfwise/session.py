@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.shelfwise.warehouse.dir"
+WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -80,6 +83,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def open_files(spark: SparkSession, number: int) -> Iterator[None]:
+    """Within it, a task that writes to up to ``number`` partition folders keeps a file open in each.
+
+    Otherwise Spark sorts a task's rows by folder first, which takes memory for all of them.
+    """
+    before = spark.conf.get(WRITERS_CONF)
+    spark.conf.set(WRITERS_CONF, str(number))
+    try:
+        yield
+    finally:
+        spark.conf.set(WRITERS_CONF, before)
+
+
 def cluster_settings(total_cores: int) -> dict[str, str]:
     """Session settings for running the recall jobs over a large shop.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.clicklog import LOG_FIELDS, decimal_key, parse_lines
+from shelfwise.session import open_files
 
 PARSED = "parsed"
 QUARANTINE = "quarantine"
@@ -60,7 +61,8 @@ def quarantine_log(lines: DataFrame, out_dir: str) -> DataFrame:
         "reason",
         outcome.alias("outcome"),
     )
-    out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    with open_files(lines.sparkSession, 2):
+        out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
     return read_quarantine(lines.sparkSession, out_dir)
 
 

@@ -179,3 +179,17 @@ def test_merge_that_stops_before_publishing_changes_nothing(spark, scratch, monk
     assert scores.read_merged_scores(spark, store).isEmpty()
     scores.merge_log_batch(spark, store, lines)
     assert rows(scores.read_merged_scores(spark, store)) == rows(interaction_score(lines))
+
+
+def test_quarantine_does_not_sort_the_log(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from shelfwise.session import WRITERS_CONF
+
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(spark.conf.get(WRITERS_CONF)), write(self, *a, **k))[1])
+    before = spark.conf.get(WRITERS_CONF)
+    lines = spark.createDataFrame([("a.log", "BUY 2020-06-01T00:00:00 1 2 app"), ("a.log", "bad")], "log_file string, line string")
+    assert quarantine_log(lines, f"{scratch}/out").count() == 1 and read_parsed(spark, f"{scratch}/out").count() == 1
+    # One open file for each outcome, so no sort by outcome; the session's own setting returns.
+    assert seen == ["2"] and spark.conf.get(WRITERS_CONF) == before
