@@ -16,9 +16,12 @@ from shelfwise.streaming.ingest import log_stream
 
 CLICKS = "line string, click_time timestamp_ntz, cust_id bigint, good_id bigint, act string, browse string, log_file string"
 
+# In how many parts a batch's lines of one log file are compared and written.
+LOG_PARTS = 8
+
 
 def _append(clicks: DataFrame, table_dir: str) -> None:
-    clicks.write.mode("append").partitionBy("log_file").parquet(table_dir)
+    clicks.write.mode("append").option("compression", "zstd").partitionBy("log_file").parquet(table_dir)
 
 
 def add_new_clicks(lines: DataFrame, table_dir: str) -> None:
@@ -31,8 +34,11 @@ def add_new_clicks(lines: DataFrame, table_dir: str) -> None:
     # As many names as the batch has files.
     files = [row.log_file for row in lines.select("log_file").distinct().collect()]
     known = spark.read.schema(CLICKS).parquet(table_dir).where(F.col("log_file").isin(files)).select(*key)
-    new = typed_clicks(lines).dropDuplicates(key).join(known, key, "left_anti")
-    _append(new.hint("rebalance", "log_file"), table_dir)
+    both = lines.select(*key, F.lit(False).alias("known")).unionByName(known.withColumn("known", F.lit(True)))
+    # Dealt once, by parts of log files, for the comparison and the writing; taken apart last, so that no field travels twice.
+    dealt = both.withColumn("part", F.pmod(F.xxhash64("line"), F.lit(LOG_PARTS))).repartition("log_file", "part")
+    new = dealt.groupBy("log_file", "part", "line").agg(F.max("known").alias("known")).where(~F.col("known"))
+    _append(typed_clicks(new), table_dir)
 
 
 def _clicks_writer(spark, source_dir, table_dir, checkpoint_dir, max_files_per_trigger):

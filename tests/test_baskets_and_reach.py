@@ -76,3 +76,12 @@ def test_click_stream_resumes_and_skips_files_shipped_again(spark, scratch):
         (source / str(turn) / "web01.log").write_text("".join(line.format(n) for n in lines))
         assert stored_clicks.stream_clicks(spark, f"{source}/*", table, checkpoint) >= 1
     assert sorted(r.click_time.second for r in stored_clicks.read_clicks(spark, table).collect()) == [0, 1, 2]
+
+
+def test_a_batch_is_dealt_once_and_as_it_came(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(stored_clicks, "_append", lambda clicks, table: plans.append(clicks._jdf.queryExecution().executedPlan().toString()))
+    lines = spark.createDataFrame([("a.log", "BUY 2020-06-01T00:00:00 1 2 app")], "log_file string, line string")
+    stored_clicks.add_new_clicks(lines, scratch)
+    exchanges = [row for row in plans[-1].splitlines() if "Exchange" in row]
+    assert len(exchanges) == 1 and "part" in exchanges[0]
