@@ -10,8 +10,11 @@ is bounded by segments x n.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -90,20 +93,35 @@ def kmeans_elbow(
     The input is checkpointed once and shared by all fits; fits run a few at a
     time so that small per-iteration jobs overlap.
     """
-    spark = features.sparkSession
     data = _features_for_fit(features, feature_col, num_partitions).checkpoint(eager=True)
 
-    def cost(k: int) -> tuple[int, float]:
-        model = kmeans_model(features, k, seed, feature_col, max_iter, tol, prepared=data)
-        # The training cost that MLlib reports dates from before the last move of the centres.
-        centres = F.array(*[F.array(*map(F.lit, map(float, c))) for c in model.clusterCenters()])
-        apart = F.zip_with(vector_to_array("features"), centres[F.col("groups")], lambda x, c: (x - c) * (x - c))
-        squares = F.aggregate(apart, F.lit(0.0), lambda total, x: total + x)
-        return int(k), float(model.transform(data).agg(F.sum(squares)).first()[0])
+    def centres(k: int) -> np.ndarray:
+        return np.array(kmeans_model(features, k, seed, feature_col, max_iter, tol, prepared=data).clusterCenters())
 
+    ks = list(ks)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(cost, list(ks)))
-    return spark.createDataFrame(rows, "k int, cost double")
+        fitted = list(pool.map(centres, ks))
+    return _costs(data, dict(zip(ks, fitted)))
+
+
+def _costs(data: DataFrame, fitted: dict[int, np.ndarray]) -> DataFrame:
+    """``(k, cost)`` of several sets of centres, in one pass over the vectors.
+
+    The training cost that MLlib reports dates from before the last move of the centres.
+    """
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            costs = []
+            for centres in fitted.values():
+                # The nearest centre by the product form, then its distance without the form's rounding.
+                nearest = np.argmin((centres**2).sum(axis=1) - 2 * vectors @ centres.T, axis=1)
+                costs.append(float(((vectors - centres[nearest]) ** 2).sum()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(fitted), pa.int32()), pa.array(costs)], ["k", "cost"])
+
+    parts = data.select(vector_to_array("features").alias("features")).mapInArrow(sums, "k int, cost double")
+    return parts.groupBy("k").agg(F.sum("cost").alias("cost"))
 
 
 def segment_order_lines(segments: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -197,3 +197,15 @@ def test_elbow_cost_is_the_distance_to_the_fitted_centres(spark):
     centres = np.array(seg.kmeans_model(people, k=4).clusterCenters())
     points = np.array([r["feature"] for r in people.collect()])
     assert np.isclose(cost, ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())
+
+
+def test_costs_of_several_fits_come_from_one_pass(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    points = np.random.default_rng(8).random((200, 3))
+    data = spark.createDataFrame([(p.tolist(),) for p in points], "x array<double>").select(array_to_vector("x").alias("features"))
+    fitted = {2: points[:2], 5: points[:5]}
+    got = {r.k: r.cost for r in seg._costs(data, fitted).collect()}
+    assert got.keys() == fitted.keys()
+    for k, centres in fitted.items():
+        assert np.isclose(got[k], ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())
