@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import evaluation as ev
 from shelfwise.plans import ranking, snapshot
 from shelfwise.sources.shop import ParquetShop, TableShop
+from tests import shop_case
 
 PAIRS = "cust_id bigint, good_id bigint"
 
@@ -65,6 +66,26 @@ def test_hits_count_only_buyers(spark):
     assert empty == [("als", 0, 0, 0, 0, None, None), ("hot", 0, 0, 0, 0, None, None)]
 
 
+def test_candidates_meet_the_shop_wide_hot_list(spark):
+    names = ("customs", "goods", "shop_orders", "order_items", "action_log")
+    shop = TableShop(spark, dict(zip(names, shop_case.tables(spark))))
+    lists = ranking.RecallLists(
+        spark.createDataFrame([(1, 1), (3, 2), (2, 4)], "good_id bigint, rank int"),
+        spark.createDataFrame([(1, 1, 1), (1, 4, 2)], PAIRS + ", rank int"),
+        spark.createDataFrame([(2, 2, 1, 0.5)], PAIRS + ", rank int, score double"),
+    )
+    labelled = spark.createDataFrame([(3, 2), (1, 99), (4, 4)], PAIRS)
+    got = ranking.candidates(shop, lists=lists, labelled=labelled).collect()
+    # Good 3 is off sale; only customer 1 has good 4 in a list.
+    assert sorted((r.cust_id, r.good_id) for r in got) == [(1, 1), (1, 2), (1, 4), (2, 1), (2, 2), (3, 1), (3, 2), (4, 1), (4, 2)]
+    assert [(r.cust_id, r.good_id) for r in got if r.label] == [(3, 2)]
+    by_pair = {(r.cust_id, r.good_id): [r[name] for name in ranking.SIGNALS] for r in got}
+    log = math.log1p
+    assert by_pair[1, 1] == pytest.approx([1, 1, 0, 0, log(12), log(2), log(2), log(30), log(3), log(10)])
+    assert by_pair[2, 2] == pytest.approx([0.25, 0, 1, 0.5, 0, log(1), log(2), log(15), log(4), log(5)])
+    assert by_pair[4, 1] == pytest.approx([1, 0, 0, 0, 0, 0, 0, 0, log(3), log(10)])
+
+
 def test_later_rows_change_labels_only(spark, small_dir):
     shop, day = ParquetShop(spark, small_dir), snapshot.SPLIT_DATE
     tables = {name: shop.table(name) for name in ("customs", "goods", "shop_orders", "order_items", "action_log")}
