@@ -40,6 +40,16 @@ def test_lists_are_those_of_trying_all_items(spark, factors):
         assert [e.gid for e in r.recs] == expected(*factors, r.uid, 15)
 
 
+def test_many_items_of_equal_length_are_settled_without_trying_all_pairs(spark):
+    rng = np.random.default_rng(7)
+    users, items = (rng.normal(size=(n, 4)) for n in (40, 20_000))
+    users, items = (v.astype(np.float32) for v in (users, items / np.linalg.norm(items, axis=1, keepdims=True)))
+    got = fz.als_top_lists(Model(spark, users, items), 15).collect()
+    assert len(got) == 40
+    for r in got:
+        assert [e.gid for e in r.recs] == expected(users, items, r.uid, 15)
+
+
 def test_only_lists_that_nothing_can_change_count_as_settled(spark, factors, monkeypatch):
     monkeypatch.setattr(bi, "LONGEST_ITEMS", 50)
     model = Model(spark, *factors)
