@@ -78,6 +78,17 @@ def test_daily_merge_never_counts_a_file_twice(spark, scratch):
     assert rows(scores.read_merged_scores(spark, store)) == rows(interaction_score(lines))
 
 
+def test_update_shuffles_each_row_once(spark, scratch, capsys):
+    write(scratch, sorted(FILES))
+    lines = read_log_lines(spark, f"{scratch}/*.log")
+    stored = spark.createDataFrame([(1, 10, 5), (9, 9, 2**40)], scores.SCORE_SCHEMA)
+    updated = scores.updated_scores(stored, lines)
+    assert rows(updated) == rows(interaction_score(lines).union(stored).groupBy("cust_id", "good_id").sum("score"))
+    assert updated.schema == stored.schema
+    updated.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("Exchange") == 1
+
+
 def test_quarantine_keeps_every_line_once(spark, scratch):
     write(f"{scratch}/in", sorted(FILES))
     lines = read_log_lines(spark, f"{scratch}/in/*.log")
